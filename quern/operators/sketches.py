@@ -1,0 +1,71 @@
+"""Bounded-memory frequency summaries.
+
+:func:`heavy_hitters` finds the frequent values of a column per group with
+Misra-Gries summaries (Misra & Gries 1982; merge rule from Agarwal et al.,
+"Mergeable Summaries", 2012).  Each task folds its rows, one Arrow batch at a time,
+into at most ``k`` counters per group; the partial summaries are then merged per
+group.  Every count is an underestimate by at most N/(k+1), where N is the group's
+row count, and memory per task is O(k x groups), however skewed the values are.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop the rest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _partial_summaries(group: str, value: str, k: int):
+    def fold(batches):
+        summaries: dict = {}
+        totals: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for g, counts in pdf.groupby(group, sort=False)[value].value_counts().groupby(level=0):
+                counts = counts.droplevel(0)
+                prev = summaries.get(g)
+                merged = counts if prev is None else prev.add(counts, fill_value=0)
+                summaries[g] = _prune(merged, k)
+                totals[g] = totals.get(g, 0) + int(counts.sum())
+        for g, counts in summaries.items():
+            yield pd.DataFrame({group: [g] * len(counts), value: counts.index.astype(object), "count": counts.values.astype("int64"), "is_total": False})
+            yield pd.DataFrame({group: [g], value: [None], "count": [totals[g]], "is_total": [True]})
+
+    return fold
+
+
+def heavy_hitters(df: DataFrame, group: str, value: str, support: float, error: float) -> DataFrame:
+    """Per ``group``: values whose share of the group's rows may reach ``support``.
+
+    Returned: ``group, value, est, total``.  Every value with true count >= support*N is
+    returned, none with true count < (support - error)*N, and ``est`` is within
+    error*N/2 below the true count (summaries keep k = ceil(2/error) counters).
+    """
+    k = math.ceil(2 / error)
+    schema = f"{group} {df.schema[group].dataType.simpleString()}, {value} string, count bigint, is_total boolean"
+    partial = df.select(group, value).mapInPandas(_partial_summaries(group, value, k), schema)
+    merged = partial.groupBy(group, value, "is_total").agg(F.sum("count").alias("count"))
+    totals = merged.filter("is_total").select(group, F.col("count").alias("total"))
+    counters = merged.filter(~F.col("is_total")).drop("is_total")
+    w = Window.partitionBy(group).orderBy(F.col("count").desc())
+    ranked = counters.withColumn("_rk", F.row_number().over(w))
+    cut = ranked.filter(F.col("_rk") == k + 1).select(group, F.col("count").alias("_cut"))
+    est = (
+        counters.join(cut, group, "left")
+        .select(group, value, (F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))).alias("est"))
+        .filter(F.col("est") > 0)
+    )
+    threshold = support - error / 2
+    return est.join(totals, group).filter(F.col("est") >= F.lit(threshold) * F.col("total"))
