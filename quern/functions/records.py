@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quern.functions.binding import bind_columns
 from quern.functions.numbers import parse_integer
 from quern.functions.text import field, nonempty, space_tokens, split_keep_leading, strip_control
 
@@ -27,18 +28,24 @@ def student_records(lines: DataFrame, line_col: str = "line", trim_name: bool =
     columns ``line_no, line, id, name, age, accepted``.
     """
     line = F.col(line_col)
-    parts = split_keep_leading(line, ",")
+    kept = lines.filter((line != "") & (line != STUDENT_HEADER))
+    bound = bind_columns(kept, ["line_no", F.col(line_col).alias("line")], _parts=split_keep_leading(line, ","))
+    parts = F.col("_parts")
     id_text, name_text, age_text = (field(parts, i) for i in range(3))
-    sid = parse_integer(strip_control(id_text), "int")
-    sage = parse_integer(strip_control(age_text), "int")
-    name = strip_control(name_text) if trim_name else name_text
-    ok = (F.size(parts) == 3) & sid.isNotNull() & sage.isNotNull()
-    return lines.filter((line != "") & (line != STUDENT_HEADER)).select(
+    typed = bind_columns(
+        bound,
+        ["line_no", "line", "_parts"],
+        _id=parse_integer(strip_control(id_text), "int"),
+        _age=parse_integer(strip_control(age_text), "int"),
+        _name=strip_control(name_text) if trim_name else name_text,
+    )
+    ok = (F.size("_parts") == 3) & F.col("_id").isNotNull() & F.col("_age").isNotNull()
+    return typed.select(
         "line_no",
-        line.alias("line"),
-        F.when(ok, sid).alias("id"),
-        F.when(ok, name).alias("name"),
-        F.when(ok, sage).alias("age"),
+        "line",
+        F.when(ok, F.col("_id")).alias("id"),
+        F.when(ok, F.col("_name")).alias("name"),
+        F.when(ok, F.col("_age")).alias("age"),
         F.coalesce(ok, F.lit(False)).alias("accepted"),
     )
 
@@ -65,15 +72,17 @@ def score_records(json_lines: DataFrame, json_col: str = "json", score_type: str
     Extra keys are ignored.  ``is_object`` is false for lines that are not valid JSON
     objects.  Returns ``line_no, name, score, is_object``.
     """
-    v = F.try_parse_json(F.col(json_col))
+    bound = bind_columns(json_lines, ["line_no"], _v=F.try_parse_json(F.col(json_col)))
+    v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     name = F.when(_json_type(v, "$.name") == "STRING", F.variant_get(v, "$.name", "string"))
     score = F.when(_json_type(v, "$.score") == "BIGINT", F.try_variant_get(v, "$.score", score_type))
-    return json_lines.select(
+    typed = bind_columns(bound, ["line_no"], is_object=is_object, _name=name, _score=score)
+    return typed.select(
         "line_no",
-        F.when(is_object, name).alias("name"),
-        F.when(is_object, score).alias("score"),
-        is_object.alias("is_object"),
+        F.when(F.col("is_object"), F.col("_name")).alias("name"),
+        F.when(F.col("is_object"), F.col("_score")).alias("score"),
+        "is_object",
     )
 
 
@@ -118,11 +127,14 @@ def class_score_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Returns ``line_no, class_name, score``; other lines are skipped.
     """
-    parts = space_tokens(F.col(line_col))
-    score = parse_integer(field(parts, 1), "int", allow_plus=False)
-    return lines.select("line_no", field(parts, 0).alias("class_name"), score.alias("score"), F.size(parts).alias("_n")).filter(
-        (F.col("_n") == 2) & F.col("score").isNotNull()
-    ).drop("_n")
+    bound = bind_columns(lines, ["line_no"], _parts=space_tokens(F.col(line_col)))
+    parts = F.col("_parts")
+    typed = bind_columns(
+        bound, ["line_no", "_parts"], _score=parse_integer(field(parts, 1), "int", allow_plus=False)
+    )
+    return typed.filter((F.size("_parts") == 2) & F.col("_score").isNotNull()).select(
+        "line_no", field(F.col("_parts"), 0).alias("class_name"), F.col("_score").alias("score")
+    )
 
 
 # Two integers separated by exactly one space.
@@ -158,10 +170,8 @@ def log_fields(logs: DataFrame, names: list[str], line_col: str = "line") -> Dat
 
     Keeps ``msg_id`` and ``event_ts`` and adds one column per name.
     """
-    parts = space_tokens(F.col(line_col))
-    return logs.select(
-        "msg_id", "event_ts", *[field(parts, i).alias(n) for i, n in enumerate(names)]
-    )
+    bound = bind_columns(logs, ["msg_id", "event_ts"], _parts=space_tokens(F.col(line_col)))
+    return bound.select("msg_id", "event_ts", *[field(F.col("_parts"), i).alias(n) for i, n in enumerate(names)])
 
 
 def product_clicks(logs: DataFrame) -> DataFrame:

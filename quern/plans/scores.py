@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quern.session import run_dir
-from quern.sources.files import json_to_columns, read_json_variant, write_json, write_parquet
+from quern.sources.files import parse_json_columns, read_json_variant, write_json, write_parquet
 from quern.sources.tables import read_table
 
 # DuckDB: every score line parsed with schema (name STRING, score BIGINT).
@@ -35,14 +35,14 @@ def score_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_json_strings(spark: SparkSession, base_dir: str, schema: T.StructType = NAME_SCORE_SCHEMA) -> DataFrame:
     """Every line with its JSON text turned into typed columns of ``schema``; values of
     the wrong JSON type, and lines that are not JSON objects, give NULL."""
-    return score_lines(spark, base_dir).select("line_no", *json_to_columns(F.col("json"), schema))
+    return parse_json_columns(score_lines(spark, base_dir), ["line_no"], "json", schema)
 
 
 def object_scores(lines: DataFrame) -> DataFrame:
     """``line_no, name, score`` for lines that are JSON objects; others are dropped."""
-    v = F.try_parse_json(F.col("json"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    return lines.filter(is_object).select("line_no", *json_to_columns(F.col("json"), NAME_SCORE_SCHEMA))
+    from quern.functions.records import score_records
+
+    return score_records(lines).filter("is_object").select("line_no", "name", "score")
 
 
 def score_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,14 +77,23 @@ def _family(dtype: T.DataType) -> str | None:
     return None
 
 
-def json_to_columns(json: Column, schema: T.StructType) -> list[Column]:
+def parse_json_columns(df: DataFrame, keep: list[str], json_col: str, schema: T.StructType) -> DataFrame:
+    """``keep`` columns plus the typed fields of ``json_col`` (see :func:`json_to_columns`),
+    parsing each row's JSON once."""
+    from quern.functions.binding import bind_columns
+
+    bound = bind_columns(df, keep, _json_v=F.try_parse_json(F.col(json_col)))
+    return bind_columns(bound, keep, **{f.name: c for f, c in zip(schema.fields, json_to_columns(F.col("_json_v"), schema, parsed=True))})
+
+
+def json_to_columns(json: Column, schema: T.StructType, parsed: bool = False) -> list[Column]:
     """Typed top-level fields of a JSON object held as text.
 
     A field is kept only when its JSON type fits the declared type (a quoted number is
     not an integer, ``80.0`` is not an integer, a number is not a string) and its value is
     in range; otherwise, and for text that is not a JSON object, it is NULL.
     """
-    v = F.try_parse_json(json)
+    v = json if parsed else F.try_parse_json(json)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     cols = []
     for f in schema.fields:
