@@ -43,14 +43,16 @@ SELECT day, category, rank, product, click_count FROM (
 def billable_ad_clicks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per UTC day and user, replays removed and blocked users dropped.
 
-    Plan: de-duplicate on ``msg_id`` (a shuffle on a uniform key), count per (day,
+    Plan: parse each message, keep only (msg_id, day, user), de-duplicate on
+    ``msg_id`` (a shuffle on a uniform key; replays are exact copies, so parsing
+    before de-duplicating changes nothing), count per (day,
     user) with map-side partial aggregation (so a click-farm user costs one row per
     task), and only then anti-join the blocked users, so the join sees one row per
     (day, user) instead of one per click.  A user is blocked if any entry says so.
     """
-    logs = read_table(spark, base_dir, "ad_click_log").dropDuplicates(["msg_id"])
-    clicks = log_fields(logs, ["date", "user"]).filter(nonempty(F.col("user")))
-    per_user = clicks.groupBy(utc_day("event_ts").alias("day"), "user").agg(F.count(F.lit(1)).alias("clicks"))
+    fields = log_fields(read_table(spark, base_dir, "ad_click_log"), ["date", "user"])
+    clicks = fields.filter(nonempty(F.col("user"))).select("msg_id", utc_day("event_ts").alias("day"), "user")
+    per_user = clicks.dropDuplicates(["msg_id"]).groupBy("day", "user").agg(F.count(F.lit(1)).alias("clicks"))
     return per_user.join(blocked_users(read_table(spark, base_dir, "ad_blacklist")), "user", "left_anti").select(
         "day", "user", "clicks"
     )
@@ -63,14 +65,12 @@ def blocked_users(blacklist: DataFrame) -> DataFrame:
 
 def daily_top3_products(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Per UTC day and category, the ``n`` most clicked products (ties: product code-point order)."""
-    logs = read_table(spark, base_dir, "product_click_log").dropDuplicates(["msg_id"])
-    clicks = log_fields(logs, ["user", "product", "category"]).filter(
-        nonempty(F.col("product")) & nonempty(F.col("category"))
+    fields = log_fields(read_table(spark, base_dir, "product_click_log"), ["user", "product", "category"])
+    clicks = fields.filter(nonempty(F.col("product")) & nonempty(F.col("category"))).select(
+        "msg_id", utc_day("event_ts").alias("day"), "category", "product"
     )
-    counted = (
-        clicks
-        .groupBy(utc_day("event_ts").alias("day"), "category", "product")
-        .agg(F.count(F.lit(1)).alias("click_count"))
+    counted = clicks.dropDuplicates(["msg_id"]).groupBy("day", "category", "product").agg(
+        F.count(F.lit(1)).alias("click_count")
     )
     top = top_n_per_group(counted, ["day", "category"], [F.col("click_count").desc(), F.col("product").asc()], n)
     return top.select("day", "category", "rank", "product", "click_count")
@@ -97,7 +97,7 @@ def approx_hot_terms_per_day(
     Per-task Misra-Gries summaries keep memory bounded whatever the vocabulary; see
     :func:`quern.operators.sketches.heavy_hitters` for the guarantees.
     """
-    logs = read_table(spark, base_dir, "search_log").dropDuplicates(["msg_id"])
-    s = log_fields(logs, ["user", "term"]).filter(nonempty(F.col("term")))
-    hot = heavy_hitters(s.select(utc_day("event_ts").alias("day"), "term"), "day", "term", support, error)
+    s = log_fields(read_table(spark, base_dir, "search_log"), ["user", "term"]).filter(nonempty(F.col("term")))
+    once = s.select("msg_id", utc_day("event_ts").alias("day"), "term").dropDuplicates(["msg_id"])
+    hot = heavy_hitters(once.select("day", "term"), "day", "term", support, error)
     return hot.select("day", "term", F.col("est").cast("bigint").alias("est"))

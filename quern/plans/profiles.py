@@ -36,8 +36,11 @@ def save_name_color_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_partitioned_profiles(df: DataFrame, root: str) -> None:
-    """One folder per gender, then per country (``gender=F/country=Borvania``)."""
-    df.write.partitionBy(*PARTITION_KEYS).parquet(root)
+    """One folder per gender, then per country (``gender=F/country=Borvania``).
+
+    The ``rebalance`` hint lets adaptive execution split a very large (gender, country)
+    group over several tasks and merge small ones, so files are neither tiny nor huge."""
+    df.hint("rebalance", *PARTITION_KEYS).write.partitionBy(*PARTITION_KEYS).parquet(root)
 
 
 def partitioned_schema(df: DataFrame) -> T.StructType:
