@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from quern.functions.records import class_score_records, valid_numbers
 from quern.operators.extensions import filter_rows, flat_map_rows, for_each_partition, map_rows, reduce_values
+from quern.plans.class_scores import VALID_CLASS_SCORES_SQL
 from quern.plans.corpus import TOKENS_SQL
 from quern.plans.numbers import VALID_NUMBERS_SQL
 from quern.session import run_dir
@@ -23,6 +24,10 @@ SELECT line_no, value, CAST(list_sum(list_transform(string_split(replace(CAST(va
 FROM ({VALID_NUMBERS_SQL})
 WHERE list_sum(list_transform(string_split(replace(CAST(value AS VARCHAR), '-', ''), ''), lambda x: CAST(x AS INTEGER))) % 2 = 0
 """
+GCD_PER_CLASS_SQL = f"""
+SELECT class_name, CAST(list_reduce(list(score), lambda a, b: gcd(a, b)) AS INTEGER) AS result
+FROM ({VALID_CLASS_SCORES_SQL}) GROUP BY class_name
+"""
 BIGRAMS_SQL = f"""
 SELECT path, line_no, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS first, toks[i + 1] AS second
 FROM (SELECT path, line_no, {TOKENS_SQL} AS toks FROM corpus_lines) t, range(1, len(toks)) r(i)
