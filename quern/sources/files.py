@@ -105,3 +105,10 @@ def json_to_columns(json: Column, schema: T.StructType, parsed: bool = False) ->
             value = F.when(jtype.isin(*_JSON_TYPES[fam]) | jtype.startswith("DECIMAL(") & F.lit(fam == "fractional"), value)
         cols.append(F.when(is_object, value).alias(f.name))
     return cols
+
+
+def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
+    """The schema Spark's JSON reader infers for the JSON Lines under ``path``: fields
+    sorted by name, integers as BIGINT, conflicting types widened (to STRING at worst).
+    Inference runs as a distributed aggregation over the files."""
+    return spark.read.option("samplingRatio", sampling_ratio).json(path).schema

@@ -83,3 +83,11 @@ def jdbc_replace_batch_writer(
         batch.write.mode("append").jdbc(url, table, properties=props)
 
     return write
+
+
+def start_preview(stream: DataFrame, rows: int = 10, output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch on the driver's console."""
+    return (
+        stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+        .outputMode(output_mode).trigger(**trigger_options(trigger)).start()
+    )
