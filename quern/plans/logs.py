@@ -2,6 +2,10 @@
 
 Messages replayed by the broker repeat their ``msg_id`` and are counted once; client
 retries carry a new ``msg_id`` and count.  Days are UTC calendar days of ``event_ts``.
+Replays are exact copies of a row, so after projecting a message to the columns a job
+needs (all functions of the row), ``distinct()`` removes exactly the replays; it plans
+as a hash aggregate with map-side combining, so a message replayed many times costs
+one row per task.
 """
 
 from __future__ import annotations
@@ -43,16 +47,16 @@ SELECT day, category, rank, product, click_count FROM (
 def billable_ad_clicks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per UTC day and user, replays removed and blocked users dropped.
 
-    Plan: parse each message, keep only (msg_id, day, user), de-duplicate on
-    ``msg_id`` (a shuffle on a uniform key; replays are exact copies, so parsing
-    before de-duplicating changes nothing), count per (day,
+    Plan: parse each message, keep only (msg_id, day, user) and drop repeated rows
+    (replays are exact copies, so this removes exactly the repeated ``msg_id``s; it
+    is a hash aggregate keyed by the uniform ``msg_id``), count per (day,
     user) with map-side partial aggregation (so a click-farm user costs one row per
     task), and only then anti-join the blocked users, so the join sees one row per
     (day, user) instead of one per click.  A user is blocked if any entry says so.
     """
     fields = log_fields(read_table(spark, base_dir, "ad_click_log"), ["date", "user"])
     clicks = fields.filter(nonempty(F.col("user"))).select("msg_id", utc_day("event_ts").alias("day"), "user")
-    per_user = clicks.dropDuplicates(["msg_id"]).groupBy("day", "user").agg(F.count(F.lit(1)).alias("clicks"))
+    per_user = clicks.distinct().groupBy("day", "user").agg(F.count(F.lit(1)).alias("clicks"))
     return per_user.join(blocked_users(read_table(spark, base_dir, "ad_blacklist")), "user", "left_anti").select(
         "day", "user", "clicks"
     )
@@ -69,7 +73,7 @@ def daily_top3_products(spark: SparkSession, base_dir: str, n: int = 3) -> DataF
     clicks = fields.filter(nonempty(F.col("product")) & nonempty(F.col("category"))).select(
         "msg_id", utc_day("event_ts").alias("day"), "category", "product"
     )
-    counted = clicks.dropDuplicates(["msg_id"]).groupBy("day", "category", "product").agg(
+    counted = clicks.distinct().groupBy("day", "category", "product").agg(
         F.count(F.lit(1)).alias("click_count")
     )
     top = top_n_per_group(counted, ["day", "category"], [F.col("click_count").desc(), F.col("product").asc()], n)
@@ -98,6 +102,6 @@ def approx_hot_terms_per_day(
     :func:`quern.operators.sketches.heavy_hitters` for the guarantees.
     """
     s = log_fields(read_table(spark, base_dir, "search_log"), ["user", "term"]).filter(nonempty(F.col("term")))
-    once = s.select("msg_id", utc_day("event_ts").alias("day"), "term").dropDuplicates(["msg_id"])
+    once = s.select("msg_id", utc_day("event_ts").alias("day"), "term").distinct()
     hot = heavy_hitters(once.select("day", "term"), "day", "term", support, error)
     return hot.select("day", "term", F.col("est").cast("bigint").alias("est"))
