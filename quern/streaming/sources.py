@@ -57,6 +57,26 @@ def landed_text_stream(
     return raw.select(F.col("value").alias("line"), batch_ts_from_path(F.col("_metadata.file_path"), batch_pattern).alias("batch_ts"))
 
 
+def broker_options(
+    bootstrap_servers: str,
+    topics: list[str],
+    group: str | None = None,
+    starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Reader options for subscribing to ``topics`` on the given brokers."""
+    opts = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": starting_offsets,
+    }
+    if group:
+        opts["groupIdPrefix"] = group
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
+
+
 def broker_stream(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -71,17 +91,8 @@ def broker_stream(
     same checkpoint resumes from them; ``group`` names the consumer group used for the
     broker-side bookkeeping.  Requires the Kafka connector on the classpath.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting_offsets)
-    )
-    if group:
-        reader = reader.option("groupIdPrefix", group)
-    if min_partitions:
-        reader = reader.option("minPartitions", min_partitions)
-    return reader.load()
+    opts = broker_options(bootstrap_servers, topics, group, starting_offsets, min_partitions)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def broker_records_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,9 +104,11 @@ def broker_records_folder(spark: SparkSession, folder: str, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def socket_options(host: str, port: int) -> dict[str, str]:
+    """Reader options for lines from a TCP peer, each stamped with its arrival time."""
+    return {"host": host, "port": str(port), "includeTimestamp": "true"}
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines received from a TCP peer, with their arrival time (``value``, ``timestamp``)."""
-    return (
-        spark.readStream.format("socket").option("host", host).option("port", port)
-        .option("includeTimestamp", True).load()
-    )
+    return spark.readStream.format("socket").options(**socket_options(host, port)).load()
