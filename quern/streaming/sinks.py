@@ -59,28 +59,29 @@ def latest_batch(spark: SparkSession, out_dir: str, schema: T.StructType) -> Dat
     return rows.join(F.broadcast(newest), rows["batch_id"] == newest["_newest"]).select(*schema.names)
 
 
-def jdbc_replace_batch_writer(
-    url: str, table: str, key_col: str, properties: dict | None = None
-) -> BatchFn:
-    """A ``foreachBatch`` function for a database table: delete the rows whose ``key_col``
-    values occur in the batch, then append the batch, so a retried batch replaces its
-    own rows.  Errors fail the batch (and the query)."""
+def jdbc_replace_batch_writer(url: str, table: str, properties: dict | None = None, batch_col: str = "batch_id") -> BatchFn:
+    """A ``foreachBatch`` function for a database table: delete the rows a previous
+    attempt of this micro-batch wrote (``batch_col = batch_id``, one statement issued
+    from the driver), then append the batch with its ``batch_col``.  A retried batch
+    therefore replaces its own rows.  Errors fail the batch and the query.  Nothing of
+    the batch is collected to the driver."""
     props = dict(properties or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = [r[0] for r in batch.select(key_col).distinct().collect()]
         jvm = spark.sparkContext._jvm
-        conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
+        jprops = jvm.java.util.Properties()
+        for k, v in props.items():
+            jprops.setProperty(k, str(v))
+        conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
         try:
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {key_col} = ?")
-            for k in keys:
-                stmt.setObject(1, k)
-                stmt.addBatch()
-            stmt.executeBatch()
+            if conn.getMetaData().getTables(None, None, table, None).next():
+                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {batch_col} = ?")
+                stmt.setLong(1, batch_id)
+                stmt.executeUpdate()
         finally:
             conn.close()
-        batch.write.mode("append").jdbc(url, table, properties=props)
+        batch.withColumn(batch_col, F.lit(batch_id).cast("bigint")).write.mode("append").jdbc(url, table, properties=props)
 
     return write
 

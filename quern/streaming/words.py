@@ -65,8 +65,9 @@ def running_totals_per_batch(lines: DataFrame) -> DataFrame:
 
 def start_running_totals_to_sink(lines: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write running totals of the words of every batch with ``write_batch`` (for instance
-    :func:`quern.streaming.sinks.jdbc_replace_batch_writer` keyed on ``batch_ts``).
-    Deliver one arrival batch per trigger (e.g. ``maxFilesPerTrigger``) for per-batch rows."""
+    :func:`quern.streaming.sinks.jdbc_replace_batch_writer`, which makes retries replace
+    their own rows).  Deliver one arrival batch per trigger (e.g. ``maxFilesPerTrigger``)
+    for one row per arrival batch and word."""
     return start_foreach_batch(running_totals_per_batch(lines), write_batch, checkpoint, output_mode="update", trigger=trigger)
 
 
@@ -94,7 +95,17 @@ def read_broker_word_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def socket_word_count(lines: DataFrame) -> DataFrame:
-    """Per-batch word counts for a socket stream (``value`` column): use with
-    :func:`start_batch_word_count`-style ``foreachBatch`` sinks."""
+def socket_lines(lines: DataFrame) -> DataFrame:
+    """A socket stream (``value``, ``timestamp``) as ``line, batch_ts`` for the word
+    counts above; each line's arrival time stands for its batch."""
     return lines.select(F.col("value").alias("line"), F.col("timestamp").alias("batch_ts"))
+
+
+def word_count_to_database(
+    lines: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running word totals written to a database table after every batch; a batch that
+    is re-run replaces its earlier rows (see ``jdbc_replace_batch_writer``)."""
+    from quern.streaming.sinks import jdbc_replace_batch_writer
+
+    return start_running_totals_to_sink(lines, jdbc_replace_batch_writer(url, table, properties), checkpoint, trigger=trigger)
