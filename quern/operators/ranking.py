@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quern.session import shared_dir
+from quern.session import run_dir
 
 # Largest number of (partition, group) offset rows that is broadcast to every task.
 OFFSETS_BROADCAST_ROWS = 2_000_000
@@ -43,16 +43,18 @@ def number_rows(
     per-(partition, group) sizes gives every partition the number of rows of the same
     group that sort before it.  That table has at most (#partitions + #groups) rows and
     is broadcast when it is small, joined by key otherwise.  The sorted, indexed rows
-    are checkpointed so that both uses see identical indexes even if tasks are retried.
+    are written once as Parquet under the shared checkpoint folder (and the small offset
+    table checkpointed there), so both uses read identical indexes even if executors are
+    lost and tasks re-run.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = run_dir(spark, "row_numbers")
     part, idx, first, before = "_q_part", "_q_idx", "_q_first", "_q_before"
     by_cols = [F.col(b).asc_nulls_first() for b in by]
-    tagged = (
-        df.orderBy(*by_cols, *order)
-        .select("*", F.spark_partition_id().alias(part), F.monotonically_increasing_id().alias(idx))
-        .checkpoint(eager=True)
-    )
+    df.orderBy(*by_cols, *order).select(
+        "*", F.spark_partition_id().alias(part), F.monotonically_increasing_id().alias(idx)
+    ).write.parquet(f"{folder}/rows")
+    tagged = spark.read.parquet(f"{folder}/rows")
     sizes = tagged.groupBy(part, *by).agg(F.min(idx).alias(first), F.count(F.lit(1)).alias("_q_n"))
     earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
