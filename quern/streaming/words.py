@@ -109,3 +109,29 @@ def word_count_to_database(
     from quern.streaming.sinks import jdbc_replace_batch_writer
 
     return start_running_totals_to_sink(lines, jdbc_replace_batch_writer(url, table, properties), checkpoint, trigger=trigger)
+
+
+def broker_word_count(
+    spark: SparkSession, bootstrap_servers: str, topics: list[str], out_dir: str, checkpoint_root: str,
+    group: str = "word-count", trigger: dict | None = None,
+) -> StreamingQuery:
+    """Word counts per micro-batch over message values read directly from broker topics
+    (keys ignored), as consumer ``group``; restarting with the same ``checkpoint_root``
+    and group resumes after the last processed offsets."""
+    from quern.streaming.sources import broker_stream
+
+    records = broker_stream(spark, bootstrap_servers, topics, group=group)
+    return start_broker_word_count(records, out_dir, checkpoint_root, group, trigger=trigger)
+
+
+def socket_word_count(
+    spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Word counts of each micro-batch of lines received from a TCP peer; counts start
+    again in every batch.  (A socket source cannot replay data after a failure.)"""
+    from quern.streaming.sources import socket_stream
+
+    def counts(batch: DataFrame, _: int) -> DataFrame:
+        return words_of(batch.select(F.col("value").alias("line"))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+    return start_foreach_batch(socket_stream(spark, host, port), batch_folder_writer(out_dir, counts), checkpoint, trigger=trigger)
