@@ -57,15 +57,19 @@ def heavy_hitters(df: DataFrame, group: str, value: str, support: float, error:
     schema = f"{group} {df.schema[group].dataType.simpleString()}, {value} string, count bigint, is_total boolean"
     partial = df.select(group, value).mapInPandas(_partial_summaries(group, value, k), schema)
     merged = partial.groupBy(group, value, "is_total").agg(F.sum("count").alias("count"))
-    totals = merged.filter("is_total").select(group, F.col("count").alias("total"))
-    counters = merged.filter(~F.col("is_total")).drop("is_total")
-    w = Window.partitionBy(group).orderBy(F.col("count").desc())
-    ranked = counters.withColumn("_rk", F.row_number().over(w))
-    cut = ranked.filter(F.col("_rk") == k + 1).select(group, F.col("count").alias("_cut"))
-    est = (
-        counters.join(cut, group, "left")
-        .select(group, value, (F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))).alias("est"))
-        .filter(F.col("est") > 0)
+    # One window per group: the group's row total, and the (k+1)-th largest merged
+    # counter, which every counter gives up under the Misra-Gries merge rule.  Counters
+    # sort first (largest first) and the total row last, so nth_value never returns
+    # the total; it is NULL when there are k counters or fewer.
+    w = Window.partitionBy(group).orderBy(F.col("is_total").asc(), F.col("count").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
+    counter = F.when(~F.col("is_total"), F.col("count"))
+    framed = merged.select(
+        group, value, "is_total", "count",
+        F.max(F.when(F.col("is_total"), F.col("count"))).over(w).alias("total"),
+        F.coalesce(F.nth_value(counter, k + 1).over(w), F.lit(0)).alias("_cut"),
+    )
+    est = framed.filter(~F.col("is_total")).select(group, value, (F.col("count") - F.col("_cut")).alias("est"), "total")
     threshold = support - error / 2
-    return est.join(totals, group).filter(F.col("est") >= F.lit(threshold) * F.col("total"))
+    return est.filter((F.col("est") > 0) & (F.col("est") >= F.lit(threshold) * F.col("total")))
