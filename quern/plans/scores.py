@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quern.session import run_dir
-from quern.sources.files import parse_json_columns, read_json_variant, write_json, write_parquet
+from quern.sources.files import parse_json_columns, write_json, write_parquet
 from quern.sources.tables import read_table
 
 # DuckDB: every score line parsed with schema (name STRING, score BIGINT).

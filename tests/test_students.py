@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quern.functions.records import student_records
 from quern.plans import profiles, scores, students
