@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quern.functions.text import space_tokens
-from quern.streaming.sinks import batch_folder_writer, latest_batch, read_batches, start_foreach_batch
+from quern.streaming.sinks import batch_folder_writer, read_batches, start_foreach_batch
 
 BATCH_COUNTS_SCHEMA = T.StructType(
     [T.StructField("batch_ts", T.TimestampType()), T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]
@@ -44,15 +44,25 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     return words_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def start_running_word_count(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-word totals in the checkpoint and, after every batch, write the totals of
-    all words seen so far (complete output) as that batch's snapshot."""
-    return start_foreach_batch(running_word_counts(lines), batch_folder_writer(out_dir), checkpoint, output_mode="complete", trigger=trigger)
+def start_running_word_count(
+    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, emit: str = "all"
+) -> StreamingQuery:
+    """Keep per-word totals in the checkpoint and write them after every batch.
+
+    ``emit="all"`` writes the totals of every word seen so far (complete output) as the
+    batch's snapshot.  ``emit="changed"`` writes only the words whose totals changed
+    (update output), which keeps each batch's output proportional to its input when
+    the vocabulary is very large; :func:`read_running_word_count` reads either form.
+    """
+    mode = {"all": "complete", "changed": "update"}[emit]
+    return start_foreach_batch(running_word_counts(lines), batch_folder_writer(out_dir), checkpoint, output_mode=mode, trigger=trigger)
 
 
 def read_running_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest snapshot of running totals: ``word, count``."""
-    return latest_batch(spark, out_dir, WORD_COUNTS_SCHEMA)
+    """Current totals ``word, count``: each word's value from the newest batch that wrote it
+    (for complete output that is the newest snapshot)."""
+    rows = read_batches(spark, out_dir, WORD_COUNTS_SCHEMA)
+    return rows.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
 def running_totals_per_batch(lines: DataFrame) -> DataFrame:
