@@ -52,13 +52,6 @@ def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> Dat
     return spark.read.schema(full).parquet(out_dir)
 
 
-def latest_batch(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """Rows of the highest ``batch_id`` written (the newest complete snapshot)."""
-    rows = read_batches(spark, out_dir, schema)
-    newest = rows.agg(F.max("batch_id").alias("_newest"))
-    return rows.join(F.broadcast(newest), rows["batch_id"] == newest["_newest"]).select(*schema.names)
-
-
 def jdbc_replace_batch_writer(url: str, table: str, properties: dict | None = None, batch_col: str = "batch_id") -> BatchFn:
     """A ``foreachBatch`` function for a database table: delete the rows a previous
     attempt of this micro-batch wrote (``batch_col = batch_id``, one statement issued
