@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quern.functions.records import log_fields, utc_day
 from quern.functions.text import nonempty
 from quern.operators.ranking import top_n_per_group
+from quern.operators.scans import prior_max
 from quern.operators.sketches import heavy_hitters
 from quern.sources.tables import read_table
 
@@ -105,3 +106,49 @@ def approx_hot_terms_per_day(
     once = s.select("msg_id", utc_day("event_ts").alias("day"), "term").distinct()
     hot = heavy_hitters(once.select("day", "term"), "day", "term", support, error)
     return hot.select("day", "term", F.col("est").cast("bigint").alias("est"))
+
+
+LOG_TABLES = ("product_click_log", "search_log", "ad_click_log")
+# Lateness thresholds reported, in seconds.
+BEHIND_THRESHOLDS = {"behind_1m": 60, "behind_10m": 600, "behind_1h": 3600, "behind_6h": 21600}
+
+LATE_ARRIVALS_SQL = """
+WITH m AS (
+  SELECT DISTINCT 'product_click_log' AS stream, msg_id, event_ts FROM product_click_log
+  UNION ALL SELECT DISTINCT 'search_log', msg_id, event_ts FROM search_log
+  UNION ALL SELECT DISTINCT 'ad_click_log', msg_id, event_ts FROM ad_click_log),
+p AS (SELECT stream, event_ts,
+             max(event_ts) OVER (PARTITION BY stream ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM m),
+b AS (SELECT stream, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, epoch_us(seen) - epoch_us(event_ts) AS behind FROM p)
+SELECT stream, day, count(*) AS messages,
+       count(*) FILTER (WHERE behind > 60000000) AS behind_1m,
+       count(*) FILTER (WHERE behind > 600000000) AS behind_10m,
+       count(*) FILTER (WHERE behind > 3600000000) AS behind_1h,
+       count(*) FILTER (WHERE behind > 21600000000) AS behind_6h,
+       CAST(greatest(coalesce(max(behind), 0), 0) AS DOUBLE) / 1000000 AS max_behind_s
+FROM b GROUP BY stream, day
+"""
+
+
+def late_arrivals_per_day(spark: SparkSession, base_dir: str, tables: tuple[str, ...] = LOG_TABLES) -> DataFrame:
+    """Per log and UTC day: messages delivered (replays once) and how many arrived behind
+    the latest event time already delivered by more than 1 min, 10 min, 1 h and 6 h,
+    with the largest such lag.  A stream whose watermark delay is D drops exactly the
+    messages behind by more than D, so this sizes the delay from the data.
+    """
+    frames = [
+        read_table(spark, base_dir, t).select(F.lit(t).alias("stream"), "msg_id", "event_ts").distinct() for t in tables
+    ]
+    msgs = frames[0]
+    for f in frames[1:]:
+        msgs = msgs.unionByName(f)
+    seen = prior_max(msgs, "msg_id", "event_ts", "seen", by=["stream"])
+    behind = (F.unix_micros("seen") - F.unix_micros("event_ts")).alias("behind")
+    rows = seen.select("stream", utc_day("event_ts").alias("day"), behind)
+    counts = [F.count(F.when(F.col("behind") > s * 1_000_000, 1)).alias(name) for name, s in BEHIND_THRESHOLDS.items()]
+    return rows.groupBy("stream", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        *counts,
+        (F.greatest(F.coalesce(F.max("behind"), F.lit(0)), F.lit(0)) / 1_000_000).cast("double").alias("max_behind_s"),
+    )
