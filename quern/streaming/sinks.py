@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,43 @@ def batch_folder_writer(out_dir: str, transform: Callable[[DataFrame, int], Data
     return write
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core available to the application."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start streams inside this block with ``n`` shuffle (and state) partitions.
+
+    A stream's state keeps the partition count of its first run for the life of its
+    checkpoint; the session setting is restored as soon as the query has started."""
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def start_foreach_batch(
     stream: DataFrame, fn: BatchFn, checkpoint: str, output_mode: str = "append",
-    trigger: dict | None = None, name: str | None = None,
+    trigger: dict | None = None, name: str | None = None, partitions: int | None = -1,
 ) -> StreamingQuery:
+    """Start ``stream`` with ``fn`` as its ``foreachBatch`` sink.
+
+    ``partitions`` sets the state/shuffle partition count of a new checkpoint: -1 (the
+    default) means one per core available, None keeps the session setting."""
+    spark = stream.sparkSession
+    n = default_state_partitions(spark) if partitions == -1 else partitions
     w = stream.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return w.trigger(**trigger_options(trigger)).start()
+    with state_partitions(spark, n):
+        return w.trigger(**trigger_options(trigger)).start()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
