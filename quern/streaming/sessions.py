@@ -40,6 +40,6 @@ def closed_sessions(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions(counts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_sessions(counts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
     """Write every session once it is closed."""
-    return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_sessions(b)), checkpoint, trigger=trigger)
+    return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_sessions(b)), checkpoint, trigger=trigger, partitions=partitions)

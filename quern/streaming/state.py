@@ -70,7 +70,7 @@ def first_search_fold(key: tuple, state: tuple | None, chunk: pd.DataFrame) -> t
     return (first_id, first_term, n + len(chunk))
 
 
-def start_first_search(searches: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_first_search(searches: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
     from quern.functions.binding import bind_columns
     from quern.functions.text import field, nonempty, space_tokens
 
@@ -79,7 +79,7 @@ def start_first_search(searches: DataFrame, out_dir: str, checkpoint: str, trigg
         nonempty(F.col("user")) & nonempty(F.col("term"))
     )
     folded = fold_by_key(valid, "user", first_search_fold, FIRST_SEARCH_STATE, FIRST_SEARCH_OUTPUT, lambda k, s: (k[0], s[1], s[2]))
-    return start_foreach_batch(folded, batch_folder_writer(out_dir), checkpoint, output_mode="update", trigger=trigger)
+    return start_foreach_batch(folded, batch_folder_writer(out_dir), checkpoint, output_mode="update", trigger=trigger, partitions=partitions)
 
 
 def read_first_search(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -54,9 +54,9 @@ def closed_windows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def start_window_counts(counts: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_window_counts(counts: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
     """Write every window's counts once the window is complete."""
-    return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_windows(b, keys)), checkpoint, trigger=trigger)
+    return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_windows(b, keys)), checkpoint, trigger=trigger, partitions=partitions)
 
 
 def start_window_top_n(
@@ -68,7 +68,7 @@ def start_window_top_n(
     out_dir: str,
     checkpoint: str,
     count_col: str = "n",
-    trigger: dict | None = None,
+    trigger: dict | None = None, partitions: int | None = -1,
 ) -> StreamingQuery:
     """Rank ``rank_key`` values by count within each window (and ``group_keys``), keeping
     ranks 1..n, once the window is complete.
@@ -82,4 +82,4 @@ def start_window_top_n(
         order = [F.col(count_col).desc(), F.col(rank_key).asc()]
         return top_n_per_group(flat, ["window_start", "window_end", *group_keys], order, n, rank_col="rank")
 
-    return start_foreach_batch(counts, batch_folder_writer(out_dir, rank), checkpoint, trigger=trigger)
+    return start_foreach_batch(counts, batch_folder_writer(out_dir, rank), checkpoint, trigger=trigger, partitions=partitions)

@@ -26,9 +26,9 @@ def batch_word_counts(batch: DataFrame) -> DataFrame:
     return words_of(batch, keep=("batch_ts",)).groupBy("batch_ts", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def start_batch_word_count(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_batch_word_count(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
     """Count words of each arriving batch of files; counts start again with every batch."""
-    return start_foreach_batch(lines, batch_folder_writer(out_dir, lambda b, _: batch_word_counts(b)), checkpoint, trigger=trigger)
+    return start_foreach_batch(lines, batch_folder_writer(out_dir, lambda b, _: batch_word_counts(b)), checkpoint, trigger=trigger, partitions=partitions)
 
 
 def read_batch_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_running_word_count(
-    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, emit: str = "all"
+    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1, emit: str = "all"
 ) -> StreamingQuery:
     """Keep per-word totals in the checkpoint and write them after every batch.
 
@@ -55,7 +55,7 @@ def start_running_word_count(
     the vocabulary is very large; :func:`read_running_word_count` reads either form.
     """
     mode = {"all": "complete", "changed": "update"}[emit]
-    return start_foreach_batch(running_word_counts(lines), batch_folder_writer(out_dir), checkpoint, output_mode=mode, trigger=trigger)
+    return start_foreach_batch(running_word_counts(lines), batch_folder_writer(out_dir), checkpoint, output_mode=mode, trigger=trigger, partitions=partitions)
 
 
 def read_running_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -73,12 +73,12 @@ def running_totals_per_batch(lines: DataFrame) -> DataFrame:
     ).select("batch_ts", "word", "count")
 
 
-def start_running_totals_to_sink(lines: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_running_totals_to_sink(lines: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
     """Write running totals of the words of every batch with ``write_batch`` (for instance
     :func:`quern.streaming.sinks.jdbc_replace_batch_writer`, which makes retries replace
     their own rows).  Deliver one arrival batch per trigger (e.g. ``maxFilesPerTrigger``)
     for one row per arrival batch and word."""
-    return start_foreach_batch(running_totals_per_batch(lines), write_batch, checkpoint, output_mode="update", trigger=trigger)
+    return start_foreach_batch(running_totals_per_batch(lines), write_batch, checkpoint, output_mode="update", trigger=trigger, partitions=partitions)
 
 
 # ----------------------------------------------------------------------------- broker messages
@@ -88,7 +88,7 @@ def broker_lines(records: DataFrame) -> DataFrame:
 
 
 def start_broker_word_count(
-    records: DataFrame, out_dir: str, checkpoint_root: str, group: str, trigger: dict | None = None
+    records: DataFrame, out_dir: str, checkpoint_root: str, group: str, trigger: dict | None = None, partitions: int | None = -1
 ) -> StreamingQuery:
     """Count words in message values per micro-batch, as consumer ``group``: the group's
     checkpoint holds its read positions, so a restart resumes after the last batch."""
@@ -96,7 +96,7 @@ def start_broker_word_count(
     def counts(batch: DataFrame, _: int) -> DataFrame:
         return words_of(broker_lines(batch)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-    return start_foreach_batch(records, batch_folder_writer(out_dir, counts), f"{checkpoint_root}/{group}", trigger=trigger)
+    return start_foreach_batch(records, batch_folder_writer(out_dir, counts), f"{checkpoint_root}/{group}", trigger=trigger, partitions=partitions)
 
 
 def read_broker_word_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -112,18 +112,18 @@ def socket_lines(lines: DataFrame) -> DataFrame:
 
 
 def word_count_to_database(
-    lines: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None, trigger: dict | None = None
+    lines: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None, trigger: dict | None = None, partitions: int | None = -1
 ) -> StreamingQuery:
     """Running word totals written to a database table after every batch; a batch that
     is re-run replaces its earlier rows (see ``jdbc_replace_batch_writer``)."""
     from quern.streaming.sinks import jdbc_replace_batch_writer
 
-    return start_running_totals_to_sink(lines, jdbc_replace_batch_writer(url, table, properties), checkpoint, trigger=trigger)
+    return start_running_totals_to_sink(lines, jdbc_replace_batch_writer(url, table, properties), checkpoint, trigger=trigger, partitions=partitions)
 
 
 def broker_word_count(
     spark: SparkSession, bootstrap_servers: str, topics: list[str], out_dir: str, checkpoint_root: str,
-    group: str = "word-count", trigger: dict | None = None,
+    group: str = "word-count", trigger: dict | None = None, partitions: int | None = -1,
 ) -> StreamingQuery:
     """Word counts per micro-batch over message values read directly from broker topics
     (keys ignored), as consumer ``group``; restarting with the same ``checkpoint_root``
@@ -131,11 +131,11 @@ def broker_word_count(
     from quern.streaming.sources import broker_stream
 
     records = broker_stream(spark, bootstrap_servers, topics, group=group)
-    return start_broker_word_count(records, out_dir, checkpoint_root, group, trigger=trigger)
+    return start_broker_word_count(records, out_dir, checkpoint_root, group, trigger=trigger, partitions=partitions)
 
 
 def socket_word_count(
-    spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1
 ) -> StreamingQuery:
     """Word counts of each micro-batch of lines received from a TCP peer; counts start
     again in every batch.  (A socket source cannot replay data after a failure.)"""
@@ -144,4 +144,4 @@ def socket_word_count(
     def counts(batch: DataFrame, _: int) -> DataFrame:
         return words_of(batch.select(F.col("value").alias("line"))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-    return start_foreach_batch(socket_stream(spark, host, port), batch_folder_writer(out_dir, counts), checkpoint, trigger=trigger)
+    return start_foreach_batch(socket_stream(spark, host, port), batch_folder_writer(out_dir, counts), checkpoint, trigger=trigger, partitions=partitions)
