@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quern.functions.records import revenue_records
 from quern.operators.ranking import number_rows, top_n_per_group
 from quern.session import run_dir
-from quern.sources.catalog import load_hive_text, recreate_table, save_as_table
+from quern.sources.catalog import create_table_if_absent, load_hive_text, recreate_table, save_as_table
 from quern.sources.tables import read_table
 
 REVENUE_ROWS_SQL = """
@@ -27,6 +27,8 @@ TOP3_REVENUE_SQL = f"SELECT product, category, revenue FROM ({REVENUE_RANK_SQL})
 LOADED_REVENUE_SQL = f"SELECT product, category, revenue FROM ({REVENUE_ROWS_SQL})"
 
 REVENUE_COLUMNS = "product STRING, category STRING, revenue BIGINT"
+
+
 def revenue_order():
     """Revenue descending (NULL last), product ascending (NULL last), then line number."""
     return [F.col("revenue").desc_nulls_last(), F.col("product").asc_nulls_last(), F.col("line_no").asc()]
@@ -43,8 +45,6 @@ def revenue_rank_in_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_revenue_table(spark: SparkSession, text_path: str, table: str = "sales") -> DataFrame:
     """Create the typed revenue table if absent and append a Hive text file to it."""
-    from quern.sources.catalog import create_table_if_absent
-
     create_table_if_absent(spark, table, REVENUE_COLUMNS, run_dir(spark, f"table_{table}"))
     load_hive_text(spark, table, text_path)
     return spark.table(table)
