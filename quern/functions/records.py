@@ -122,17 +122,22 @@ def revenue_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 # --------------------------------------------------------------------------- space-separated pairs
-def class_score_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def class_score_records(lines: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
     """Valid ``class score`` lines: exactly two space-separated fields, score an INT.
 
-    Returns ``line_no, class_name, score``; other lines are skipped.
+    Returns ``line_no, class_name, score``; other lines are skipped, or with ``strict``
+    the query fails on the first of them.
     """
     bound = bind_columns(lines, ["line_no"], _parts=space_tokens(F.col(line_col)))
     parts = F.col("_parts")
     typed = bind_columns(
         bound, ["line_no", "_parts"], _score=parse_integer(field(parts, 1), "int", allow_plus=False)
     )
-    return typed.filter((F.size("_parts") == 2) & F.col("_score").isNotNull()).select(
+    valid = (F.size("_parts") == 2) & F.col("_score").isNotNull()
+    if strict:
+        bad = F.concat(F.lit("malformed class score line "), F.col("line_no").cast("string"))
+        typed = typed.withColumn("_score", F.when(valid, F.col("_score")).otherwise(F.raise_error(bad)))
+    return typed.filter(valid).select(
         "line_no", field(F.col("_parts"), 0).alias("class_name"), F.col("_score").alias("score")
     )
 

@@ -32,14 +32,16 @@ def split_keep_leading(c: Column | str, sep: str) -> Column:
     )
 
 
-def space_tokens(c: Column | str) -> Column:
-    """Tokens of a line split at single spaces (see module docstring); NULL stays NULL."""
+def space_tokens(c: Column | str, drop_empty: bool = False) -> Column:
+    """Tokens of a line split at single spaces (see module docstring); NULL stays NULL.
+
+    With ``drop_empty`` the empty tokens that leading or doubled spaces (or an empty
+    line) produce are removed."""
     c = _col(c)
     # rtrim removes only U+0020, which is exactly the set of trailing separators.
     trimmed = F.rtrim(c)
-    return F.when((trimmed == "") & (c != ""), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, " ")
-    )
+    tokens = F.when((trimmed == "") & (c != ""), F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
+    return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 
 
 def field(fields: Column, i: int) -> Column:

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from quern.functions.text import char_length, space_tokens, utf8_length, utf16_length
 
 
-def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), drop_empty: bool = False) -> DataFrame:
     """One row per token occurrence: ``keep`` columns, ``pos`` (0-based) and ``token``."""
-    return lines.select(*keep, F.posexplode(space_tokens(F.col(line_col))).alias("pos", "token"))
+    return lines.select(*keep, F.posexplode(space_tokens(F.col(line_col), drop_empty)).alias("pos", "token"))
 
 
-def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def word_count(lines: DataFrame, line_col: str = "line", drop_empty: bool = False) -> DataFrame:
     """``word, count`` for every distinct token.
 
     Planned as a partial hash aggregate before the shuffle, so a very frequent word
     costs one row per map task, not one row per occurrence.
     """
-    words = lines.select(F.explode(space_tokens(F.col(line_col))).alias("word"))
+    words = lines.select(F.explode(space_tokens(F.col(line_col), drop_empty)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

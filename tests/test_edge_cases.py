@@ -84,3 +84,26 @@ def test_running_counts_emitting_only_changed_words(spark, tmp_path):
     assert running == {"a": 2, "b": 2, "c": 1}
     written = read_batches(spark, out, words.WORD_COUNTS_SCHEMA).filter("batch_id = 1").count()
     assert written == 2
+
+
+def test_drop_empty_tokens(spark):
+    from quern.operators.text import word_count
+
+    df = spark.createDataFrame([("a  b ",), (" a",), ("",), ("  ",)], "line string")
+    kept = {r["word"]: r["count"] for r in word_count(df).collect()}
+    dropped = {r["word"]: r["count"] for r in word_count(df, drop_empty=True).collect()}
+    assert kept == {"a": 2, "b": 1, "": 3}
+    assert dropped == {"a": 2, "b": 1}
+
+
+def test_strict_class_scores_fail_on_malformed_lines(spark):
+    import pytest
+
+    from quern.functions.records import class_score_records
+
+    good = spark.createDataFrame([(1, "c1 90"), (2, "c1 80 ")], "line_no long, line string")
+    assert class_score_records(good, strict=True).count() == 2
+    bad = spark.createDataFrame([(1, "c1 90"), (2, "c1 x"), (3, "c1")], "line_no long, line string")
+    assert [r["score"] for r in class_score_records(bad).collect()] == [90]
+    with pytest.raises(Exception, match="malformed class score line"):
+        class_score_records(bad, strict=True).collect()
