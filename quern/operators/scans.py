@@ -17,15 +17,28 @@ from pyspark.sql import functions as F
 
 
 def prior_max(
-    df: DataFrame, order: str, value: str, out: str, by: Sequence[str] = (), bucket_size: int = 1 << 20
+    df: DataFrame,
+    order: str,
+    value: str,
+    out: str,
+    by: Sequence[str] = (),
+    bucket_size: int = 1 << 20,
+    maxima_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the max of ``value`` over rows with a smaller ``order`` (within ``by``);
-    NULL for the first row.  ``order`` must be a unique integer within each ``by`` group."""
+    NULL for the first row.  ``order`` must be a unique integer within each ``by`` group.
+
+    ``maxima_from`` may supply the bucket maxima's input instead of ``df``: any table with
+    the same (``by``, ``order``, ``value``) rows up to exact copies, such as ``df`` before
+    its duplicates were removed.  A maximum ignores copies, so that branch then needs no
+    de-duplication of its own and combines partially in every task.
+    """
     bucket = F.floor(F.col(order) / F.lit(bucket_size)).alias("_q_bucket")
     keyed = df.select("*", bucket)
     inside = Window.partitionBy(*by, "_q_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     running = keyed.withColumn("_q_in", F.max(value).over(inside))
-    bucket_max = keyed.groupBy(*by, "_q_bucket").agg(F.max(value).alias("_q_bmax"))
+    source = keyed if maxima_from is None else maxima_from.select(*by, order, value, bucket)
+    bucket_max = source.groupBy(*by, "_q_bucket").agg(F.max(value).alias("_q_bmax"))
     earlier = Window.partitionBy(*by).orderBy("_q_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select(*by, "_q_bucket", F.max("_q_bmax").over(earlier).alias("_q_pre"))
     joined = running.join(prefix, [*by, "_q_bucket"])

@@ -137,13 +137,12 @@ def late_arrivals_per_day(spark: SparkSession, base_dir: str, tables: tuple[str,
     with the largest such lag.  A stream whose watermark delay is D drops exactly the
     messages behind by more than D, so this sizes the delay from the data.
     """
-    frames = [
-        read_table(spark, base_dir, t).select(F.lit(t).alias("stream"), "msg_id", "event_ts").distinct() for t in tables
-    ]
-    msgs = frames[0]
+    frames = [read_table(spark, base_dir, t).select(F.lit(t).alias("stream"), "msg_id", "event_ts") for t in tables]
+    delivered = frames[0]
     for f in frames[1:]:
-        msgs = msgs.unionByName(f)
-    seen = prior_max(msgs, "msg_id", "event_ts", "seen", by=["stream"])
+        delivered = delivered.unionByName(f)
+    # Replays are exact copies: drop them for counting, keep them for the bucket maxima.
+    seen = prior_max(delivered.distinct(), "msg_id", "event_ts", "seen", by=["stream"], maxima_from=delivered)
     behind = (F.unix_micros("seen") - F.unix_micros("event_ts")).alias("behind")
     rows = seen.select("stream", utc_day("event_ts").alias("day"), behind)
     counts = [F.count(F.when(F.col("behind") > s * 1_000_000, 1)).alias(name) for name, s in BEHIND_THRESHOLDS.items()]
