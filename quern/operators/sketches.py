@@ -3,9 +3,10 @@
 :func:`heavy_hitters` finds the frequent values of a column per group with
 Misra-Gries summaries (Misra & Gries 1982; merge rule from Agarwal et al.,
 "Mergeable Summaries", 2012).  Each task folds its rows, one Arrow batch at a time,
-into at most ``k`` counters per group; the partial summaries are then merged per
-group.  Every count is an underestimate by at most N/(k+1), where N is the group's
-row count, and memory per task is O(k x groups), however skewed the values are.
+into at most ``k`` counters per group; the partial summaries are then summed and
+pruned again in hash subsets of the values.  Every count is an underestimate by at most
+2N/(k+1), where N is the group's row count, and memory per task is O(k x groups),
+however skewed the values are.
 """
 
 from __future__ import annotations
@@ -46,30 +47,34 @@ def _partial_summaries(group: str, value: str, k: int):
     return fold
 
 
-def heavy_hitters(df: DataFrame, group: str, value: str, support: float, error: float) -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, group: str, value: str, support: float, error: float, subsets: int = 64
+) -> DataFrame:
     """Per ``group``: values whose share of the group's rows may reach ``support``.
 
     Returned: ``group, value, est, total``.  Every value with true count >= support*N is
-    returned, none with true count < (support - error)*N, and ``est`` is within
-    error*N/2 below the true count (summaries keep k = ceil(2/error) counters).
+    returned, none with true count < (support - error)*N, and ``est`` is at most
+    error*N/2 below the true count.
+
+    Each task folds its rows into at most k = ceil(4/error) counters per group (losing at
+    most n_task/(k+1) per value).  Partial counters are summed per (group, value) and the
+    final prune runs separately in ``subsets`` hash subsets of the values: within each it
+    subtracts the (k+1)-th largest counter, which loses at most N/(k+1) more because the
+    subset's counters sum to at most N.  So no step holds more than about k counters per
+    task and group, or the counters of one subset, in one place.
     """
-    k = math.ceil(2 / error)
+    k = math.ceil(4 / error)
     schema = f"{group} {df.schema[group].dataType.simpleString()}, {value} string, count bigint, is_total boolean"
     partial = df.select(group, value).mapInPandas(_partial_summaries(group, value, k), schema)
-    merged = partial.groupBy(group, value, "is_total").agg(F.sum("count").alias("count"))
-    # One window per group: the group's row total, and the (k+1)-th largest merged
-    # counter, which every counter gives up under the Misra-Gries merge rule.  Counters
-    # sort first (largest first) and the total row last, so nth_value never returns
-    # the total; it is NULL when there are k counters or fewer.
-    w = Window.partitionBy(group).orderBy(F.col("is_total").asc(), F.col("count").desc()).rowsBetween(
+    totals = partial.filter("is_total").groupBy(group).agg(F.sum("count").alias("total"))
+    merged = partial.filter(~F.col("is_total")).groupBy(group, value).agg(F.sum("count").alias("count"))
+    subset = F.pmod(F.xxhash64(value), F.lit(subsets))
+    w = Window.partitionBy(group, "_q_subset").orderBy(F.col("count").desc()).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    counter = F.when(~F.col("is_total"), F.col("count"))
-    framed = merged.select(
-        group, value, "is_total", "count",
-        F.max(F.when(F.col("is_total"), F.col("count"))).over(w).alias("total"),
-        F.coalesce(F.nth_value(counter, k + 1).over(w), F.lit(0)).alias("_cut"),
+    cut = F.coalesce(F.nth_value("count", k + 1).over(w), F.lit(0))
+    est = merged.withColumn("_q_subset", subset).select(group, value, (F.col("count") - cut).alias("est")).filter(
+        F.col("est") > 0
     )
-    est = framed.filter(~F.col("is_total")).select(group, value, (F.col("count") - F.col("_cut")).alias("est"), "total")
     threshold = support - error / 2
-    return est.filter((F.col("est") > 0) & (F.col("est") >= F.lit(threshold) * F.col("total")))
+    return est.join(totals, group).filter(F.col("est") >= F.lit(threshold) * F.col("total")).select(group, value, "est", "total")
