@@ -57,13 +57,14 @@ def score_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def typed_scores_from_variant(raw: DataFrame, col: str = "v") -> DataFrame:
+def typed_scores_from_variant(raw: DataFrame, col: str = "v", score_type: str = "bigint") -> DataFrame:
     """``name, score`` from JSON records read as one VARIANT column; records that are
-    not objects are dropped, values of the wrong JSON type become NULL."""
+    not objects are dropped, values of the wrong JSON type (or out of ``score_type``'s
+    range) become NULL."""
     v = F.col(col)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     name = F.when(F.schema_of_variant(F.variant_get(v, "$.name", "variant")) == "STRING", F.variant_get(v, "$.name", "string"))
-    score = F.when(F.schema_of_variant(F.variant_get(v, "$.score", "variant")) == "BIGINT", F.try_variant_get(v, "$.score", "bigint"))
+    score = F.when(F.schema_of_variant(F.variant_get(v, "$.score", "variant")) == "BIGINT", F.try_variant_get(v, "$.score", score_type))
     return raw.filter(is_object).select(name.alias("name"), score.alias("score"))
 
 
