@@ -15,10 +15,17 @@ from quern.functions.numbers import parse_integer
 from quern.functions.records import HIVE_SEP, hive_field
 
 
-def recreate_table(spark: SparkSession, name: str, ddl_columns: str, location: str) -> None:
-    """Drop ``name`` if it exists and create it empty with the given typed columns."""
+def recreate_table(
+    spark: SparkSession, name: str, ddl_columns: str, location: str,
+    bucket_by: str | None = None, buckets: int | None = None,
+) -> None:
+    """Drop ``name`` if it exists and create it empty with the given typed columns.
+
+    With ``bucket_by`` the table is stored in ``buckets`` hash buckets of that column:
+    two tables bucketed the same way join on it without a shuffle."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet LOCATION '{location}'")
+    clustered = f" CLUSTERED BY ({bucket_by}) SORTED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet{clustered} LOCATION '{location}'")
 
 
 def create_table_if_absent(spark: SparkSession, name: str, ddl_columns: str, location: str) -> None:
