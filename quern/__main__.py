@@ -60,6 +60,7 @@ JOBS = {
     "approx_hot_terms_per_day": logs.approx_hot_terms_per_day,
     "approx_distinct_searchers_per_day": logs.approx_distinct_searchers_per_day,
     "late_arrivals_per_day": logs.late_arrivals_per_day,
+    "search_terms_per_day": logs.search_terms_per_day,
     "udf_scalar_apply": custom_logic.udf_scalar_apply,
     "udtf_flat_map": custom_logic.udtf_flat_map,
     "udaf_reduce": custom_logic.udaf_reduce,

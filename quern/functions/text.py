@@ -9,6 +9,7 @@ Unicode form are left alone.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,3 +73,19 @@ def utf16_length(c: Column | str) -> Column:
 def utf8_length(c: Column | str) -> Column:
     """Length in UTF-8 bytes."""
     return F.octet_length(_col(c))
+
+
+def _fold(s: pd.Series) -> pd.Series:
+    return s.str.normalize("NFC").str.lower()
+
+
+_FOLD_UDF = []
+
+
+def fold_text(c: Column | str) -> Column:
+    """Unicode NFC normalisation followed by lower-casing.  Spark has no built-in
+    normalisation, so this is an Arrow-batched pandas UDF: apply it to distinct values
+    (after an aggregation), not to every row."""
+    if not _FOLD_UDF:
+        _FOLD_UDF.append(F.pandas_udf(_fold, "string"))
+    return _FOLD_UDF[0](_col(c))

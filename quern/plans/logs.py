@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.records import log_fields, utc_day
-from quern.functions.text import nonempty
+from quern.functions.text import fold_text, nonempty
 from quern.operators.ranking import top_n_per_group
 from quern.operators.scans import prior_max
 from quern.operators.sketches import heavy_hitters
@@ -151,3 +151,29 @@ def late_arrivals_per_day(spark: SparkSession, base_dir: str, tables: tuple[str,
         *counts,
         (F.greatest(F.coalesce(F.max("behind"), F.lit(0)), F.lit(0)) / 1_000_000).cast("double").alias("max_behind_s"),
     )
+
+
+FOLDED_TERMS_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (msg_id) msg_id, event_ts, line FROM search_log),
+t AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, f[2] AS term
+      FROM (SELECT event_ts, {FIELDS_SQL} AS f FROM once) WHERE len(f) >= 2 AND f[2] <> '')
+SELECT day, lower(nfc_normalize(term)) AS term, count(*) AS searches, count(DISTINCT term) AS spellings
+FROM t GROUP BY ALL
+"""
+
+
+def search_terms_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches per UTC day and term, with spellings that differ only in case or Unicode
+    normalisation counted as one term (NFC, lower case); ``spellings`` is how many raw
+    spellings were merged.  Replays count once.
+
+    Messages are first counted per (day, raw term) on the JVM; the Python folding then
+    runs once per distinct pair, and a second aggregation merges the folded terms.
+    """
+    s = log_fields(read_table(spark, base_dir, "search_log"), ["user", "term"]).filter(nonempty(F.col("term")))
+    once = s.select("msg_id", utc_day("event_ts").alias("day"), "term").distinct()
+    raw = once.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
+    folded = raw.select("day", fold_text("term").alias("folded"), "n")
+    return folded.groupBy("day", F.col("folded").alias("term")).agg(
+        F.sum("n").cast("bigint").alias("searches"), F.count(F.lit(1)).alias("spellings")
+    )
