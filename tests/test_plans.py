@@ -89,3 +89,12 @@ def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     tree = plan.split("\n\n")[0]
     assert "SortMergeJoin" in tree and "Exchange" not in tree
+
+
+def test_term_folding_runs_after_counting(spark, odd_dir):
+    """The Python folding sees one row per (day, raw term), not one per message."""
+    tree = plan_of(logs.search_terms_per_day(spark, odd_dir)).split("\n\n")[0]
+    python_at = tree.index("ArrowEvalPython")
+    below = tree[python_at:]
+    assert "HashAggregate" in below and "Scan parquet" in below
+    assert below.index("HashAggregate") < below.index("Scan parquet")
