@@ -107,3 +107,16 @@ def test_strict_class_scores_fail_on_malformed_lines(spark):
     assert [r["score"] for r in class_score_records(bad).collect()] == [90]
     with pytest.raises(Exception, match="malformed class score line"):
         class_score_records(bad, strict=True).collect()
+
+
+def test_running_totals_per_batch_for_a_database_sink(spark, tmp_path):
+    """The rows a database sink receives: each word of a batch with its total so far."""
+    from quern.streaming.sinks import batch_folder_writer
+
+    landing, ck, out = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    for batch, lines in [(1_000_000, ["a b a"]), (2_000_000, ["b c"])]:
+        _land_text(landing, batch, lines)
+        words.start_running_totals_to_sink(landed_text_stream(spark, landing), batch_folder_writer(out), ck).awaitTermination()
+    rows = read_batches(spark, out, words.BATCH_COUNTS_SCHEMA).collect()
+    got = sorted((r["batch_ts"].second, r["word"], r["count"]) for r in rows)
+    assert got == [(1, "a", 2), (1, "b", 1), (2, "b", 2), (2, "c", 1)]
