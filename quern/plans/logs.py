@@ -10,7 +10,7 @@ one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.records import log_fields, utc_day
@@ -177,3 +177,51 @@ def search_terms_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return folded.groupBy("day", F.col("folded").alias("term")).agg(
         F.sum("n").cast("bigint").alias("searches"), F.count(F.lit(1)).alias("spellings")
     )
+
+
+# The click date formats a client may report: ISO date-time, a slash date, epoch seconds.
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
+EPOCH_SECONDS = r"^[0-9]+\z"
+
+REPORTED_DAYS_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (msg_id) msg_id, event_ts, line FROM ad_click_log WHERE line IS NOT NULL),
+d AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(f[1], '') AS r
+      FROM (SELECT event_ts, {FIELDS_SQL} AS f FROM once))
+SELECT day,
+       CASE
+         WHEN regexp_full_match(r, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              AND try_strptime(r, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+           THEN CAST(try_strptime(substr(r, 1, 10), '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(r, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN CAST(try_strptime(r, '%Y/%m/%d') AS DATE)
+         WHEN regexp_full_match(r, '[0-9]+') AND length(r) <= 12
+           THEN DATE '1970-01-01' + CAST(floor(CAST(r AS BIGINT) / 86400) AS INTEGER)
+       END AS reported_day,
+       count(*) AS clicks
+FROM d GROUP BY ALL
+"""
+
+
+def reported_day(text: Column) -> Column:
+    """The UTC calendar day a client-reported click date names, or NULL: an ISO
+    date-time, a ``yyyy/MM/dd`` date or epoch seconds (up to 12 digits), each matched
+    exactly before it is converted, so no format is guessed leniently."""
+    iso_ok = text.rlike(ISO_DATETIME) & F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
+    iso = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    slash = F.try_to_date(text, "yyyy/MM/dd")
+    seconds = F.date_from_unix_date(F.floor(text.try_cast("bigint") / F.lit(86_400)).cast("int"))
+    return (
+        F.when(iso_ok, iso)
+        .when(text.rlike(SLASH_DATE), slash)
+        .when(text.rlike(EPOCH_SECONDS) & (F.length(text) <= 12), seconds)
+    )
+
+
+def ad_clicks_by_reported_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad clicks per UTC event day and the day the client reported in the message
+    (replays once).  Messages whose reported date is missing or in no known format
+    appear with a NULL ``reported_day``, so the report also measures how many dates
+    cannot be read and how far reported days drift from event days."""
+    fields = log_fields(read_table(spark, base_dir, "ad_click_log").filter(F.col("line").isNotNull()), ["date", "user"])
+    days = fields.select("msg_id", utc_day("event_ts").alias("day"), reported_day(F.coalesce(F.col("date"), F.lit(""))).alias("reported_day"))
+    return days.distinct().groupBy("day", "reported_day").agg(F.count(F.lit(1)).alias("clicks"))
