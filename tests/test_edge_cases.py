@@ -120,3 +120,18 @@ def test_running_totals_per_batch_for_a_database_sink(spark, tmp_path):
     rows = read_batches(spark, out, words.BATCH_COUNTS_SCHEMA).collect()
     got = sorted((r["batch_ts"].second, r["word"], r["count"]) for r in rows)
     assert got == [(1, "a", 2), (1, "b", 1), (2, "b", 2), (2, "c", 1)]
+
+
+def test_jobs_run_on_empty_tables(spark, odd_dir, tmp_path):
+    """Write-then-read jobs keep their schema when an input table has no rows."""
+    from quern.plans import numbers, profiles, scores, students
+    from quern.streaming import jobs
+
+    base = str(tmp_path)
+    for t in ["number_lines", "student_file", "score_json", "user_profiles", "product_click_log"]:
+        spark.read.parquet(f"{odd_dir}/{t}.parquet").limit(0).write.parquet(f"{base}/{t}.parquet")
+    for job in [
+        students.parse_students_csv, numbers.merge_schema_files, numbers.write_numbers_text,
+        scores.append_save_mode, profiles.partitioned_profiles_discovery, jobs.stream_batch_transform,
+    ]:
+        assert job(spark, base).count() == 0
