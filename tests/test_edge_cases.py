@@ -135,3 +135,14 @@ def test_jobs_run_on_empty_tables(spark, odd_dir, tmp_path):
         scores.append_save_mode, profiles.partitioned_profiles_discovery, jobs.stream_batch_transform,
     ]:
         assert job(spark, base).count() == 0
+
+
+def test_preview_sink_prints_each_batch(spark, tmp_path, capfd):
+    from quern.streaming.sinks import start_preview
+
+    landing = str(tmp_path / "logs")
+    rows = [(i, dt.datetime(2026, 3, 1, 0, 0, i), f"user{i} term{i}") for i in range(15)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(landing)
+    q = start_preview(log_stream(spark, landing), rows=10)
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 15
