@@ -137,7 +137,7 @@ def test_jobs_run_on_empty_tables(spark, odd_dir, tmp_path):
         assert job(spark, base).count() == 0
 
 
-def test_preview_sink_prints_each_batch(spark, tmp_path, capfd):
+def test_preview_sink_prints_each_batch(spark, tmp_path):
     from quern.streaming.sinks import start_preview
 
     landing = str(tmp_path / "logs")
