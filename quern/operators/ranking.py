@@ -60,7 +60,8 @@ def number_rows(
     offsets = sizes.select(
         part, *by, first, F.coalesce(F.sum("_q_n").over(earlier), F.lit(0)).alias(before)
     ).checkpoint(eager=True)
-    small = offsets.count() <= OFFSETS_BROADCAST_ROWS
+    # Without groups the table has one row per partition; with groups, check its size.
+    small = not by or offsets.count() <= OFFSETS_BROADCAST_ROWS
     right = offsets.select(
         F.col(part).alias("_r_part"), *[F.col(b).alias(f"_r_{b}") for b in by], first, before
     )
