@@ -56,7 +56,8 @@ def test_semi_join_never_collects_keys(spark, odd_dir):
     [
         corpus.sorted_word_count, corpus.line_frequency, corpus.tokenize_lines, numbers.sum_numbers,
         class_scores.class_score_lists, students.students_with_optional_scores, logs.billable_ad_clicks_per_user,
-        logs.approx_distinct_searchers_per_day,
+        logs.approx_distinct_searchers_per_day, logs.late_arrivals_per_day, logs.ad_clicks_by_reported_day,
+        class_scores.class_top3_scores, logs.daily_top3_products,
     ],
 )
 def test_builtin_jobs_run_no_python(spark, odd_dir, job):
@@ -98,3 +99,15 @@ def test_term_folding_runs_after_counting(spark, odd_dir):
     below = tree[python_at:]
     assert "HashAggregate" in below and "Scan parquet" in below
     assert below.index("HashAggregate") < below.index("Scan parquet")
+
+
+def test_replays_are_removed_on_the_message_key_first(spark, odd_dir):
+    """The first shuffle of the click log is keyed by msg_id, so a user holding a large
+    share of the clicks is spread evenly until its clicks are counted per task."""
+    plan = plan_of(logs.billable_ad_clicks_per_user(spark, odd_dir))
+    details = plan.split("\n\n", 1)[1]
+    exchanges = [line for line in details.splitlines() if "hashpartitioning(" in line]
+    by_msg = [i for i, line in enumerate(exchanges) if "hashpartitioning(msg_id" in line]
+    by_day_user = [i for i, line in enumerate(exchanges) if "hashpartitioning(day" in line]
+    assert by_msg and by_day_user and by_msg[0] < by_day_user[0]
+    assert any("partial_count" in line for line in details.splitlines())
