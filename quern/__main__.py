@@ -62,6 +62,7 @@ JOBS = {
     "late_arrivals_per_day": logs.late_arrivals_per_day,
     "search_terms_per_day": logs.search_terms_per_day,
     "ad_clicks_by_reported_day": logs.ad_clicks_by_reported_day,
+    "blocked_clicks_per_day": logs.blocked_clicks_per_day,
     "udf_scalar_apply": custom_logic.udf_scalar_apply,
     "udtf_flat_map": custom_logic.udtf_flat_map,
     "udaf_reduce": custom_logic.udaf_reduce,

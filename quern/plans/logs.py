@@ -225,3 +225,33 @@ def ad_clicks_by_reported_day(spark: SparkSession, base_dir: str) -> DataFrame:
     fields = log_fields(read_table(spark, base_dir, "ad_click_log").filter(F.col("line").isNotNull()), ["date", "user"])
     days = fields.select("msg_id", utc_day("event_ts").alias("day"), reported_day(F.coalesce(F.col("date"), F.lit(""))).alias("reported_day"))
     return days.distinct().groupBy("day", "reported_day").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+BLOCKED_SHARE_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (msg_id) msg_id, event_ts, line FROM ad_click_log),
+c AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, f[2] AS "user"
+      FROM (SELECT event_ts, {FIELDS_SQL} AS f FROM once) WHERE len(f) >= 2 AND f[2] <> ''),
+b AS (SELECT DISTINCT user_name FROM ad_blacklist WHERE blocked AND user_name IS NOT NULL),
+m AS (SELECT day, "user" IN (SELECT user_name FROM b) AS is_blocked FROM c)
+SELECT day, count(*) AS clicks, count(*) FILTER (WHERE is_blocked) AS blocked_clicks,
+       CAST(count(*) FILTER (WHERE is_blocked) AS DOUBLE) / count(*) AS blocked_share
+FROM m GROUP BY day
+"""
+
+
+def blocked_clicks_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: ad clicks with a user (replays once), how many of them the blacklist
+    blocks, and that share.  Clicks are counted per (day, user) before the blocked list
+    is joined, so the join sees one row per user and day however active a user is."""
+    fields = log_fields(read_table(spark, base_dir, "ad_click_log"), ["date", "user"])
+    clicks = fields.filter(nonempty(F.col("user"))).select("msg_id", utc_day("event_ts").alias("day"), "user")
+    per_user = clicks.distinct().groupBy("day", "user").agg(F.count(F.lit(1)).alias("n"))
+    flagged = per_user.join(
+        blocked_users(read_table(spark, base_dir, "ad_blacklist")).withColumn("_blocked", F.lit(True)), "user", "left"
+    )
+    blocked = F.sum(F.when(F.col("_blocked"), F.col("n")).otherwise(0))
+    return flagged.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("clicks"),
+        blocked.cast("bigint").alias("blocked_clicks"),
+        (blocked / F.sum("n")).cast("double").alias("blocked_share"),
+    )
