@@ -1,6 +1,6 @@
 """Text column expressions: tokenising, field access, trimming and lengths.
 
-Tokenising follows the classic ``String.split(" ")`` contract that line-oriented
+Tokenising follows the classic ``String.split(" ")`` behaviour that line-oriented
 word counts are written against: split at every single space, so leading and doubled
 spaces give empty tokens, trailing empty tokens are dropped, an empty line yields one
 empty token and a line of only spaces yields none.  Tabs, punctuation, case and
