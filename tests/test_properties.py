@@ -81,3 +81,37 @@ def test_broker_and_socket_options():
         "startingOffsets": "earliest", "groupIdPrefix": "word-count", "minPartitions": "16",
     }
     assert socket_options("localhost", 9999) == {"host": "localhost", "port": "9999", "includeTimestamp": "true"}
+
+
+def py_reported_day(s):
+    """The reported-date rule in plain Python: ISO date-time, yyyy/MM/dd or epoch seconds."""
+    import datetime as dt
+
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", s):
+        try:
+            return dt.datetime.strptime(s, "%Y-%m-%dT%H:%M:%S").date()
+        except ValueError:
+            return None
+    if re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", s):
+        try:
+            return dt.datetime.strptime(s, "%Y/%m/%d").date()
+        except ValueError:
+            return None
+    if re.fullmatch(r"[0-9]+", s) and len(s) <= 12:
+        return dt.date(1970, 1, 1) + dt.timedelta(days=int(s) // 86400)
+    return None
+
+
+date_pieces = st.sampled_from(["2026", "03", "04", "13", "00", "31", "02-30", "-", "/", "T", ":", "10", "15", "59", "60", "1772618102", "9", " "])
+date_texts = st.lists(date_pieces, max_size=7).map("".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(date_texts, min_size=1, max_size=30))
+def test_reported_day_matches_python(spark, values):
+    from quern.plans.logs import reported_day
+
+    values = values + ["2026-03-04T10:15:02", "2026/03/04", "1772618102", "2026-02-29T00:00:00", "2024/02/29"]
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    got = [r[0] for r in df.select(reported_day(F.col("d"))).collect()]
+    assert got == [py_reported_day(v) for v in values]
