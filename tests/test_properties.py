@@ -115,3 +115,18 @@ def test_reported_day_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "d string")
     got = [r[0] for r in df.select(reported_day(F.col("d"))).collect()]
     assert got == [py_reported_day(v) for v in values]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-3, 3)), min_size=1, max_size=60))
+def test_number_rows_matches_python(spark, pairs):
+    from quern.operators.ranking import number_rows
+
+    rows = [(g, v, i) for i, (g, v) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "g string, v int, id int").repartition(5)
+    got = {r["id"]: r["rn"] for r in number_rows(df, [F.col("v").desc(), F.col("id").asc()], by=["g"], name="rn").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want.update({r[2]: i + 1 for i, r in enumerate(members)})
+    assert got == want
