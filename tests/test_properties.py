@@ -130,3 +130,21 @@ def test_number_rows_matches_python(spark, pairs):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want.update({r[2]: i + 1 for i, r in enumerate(members)})
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["s", "t"]), st.integers(0, 50)), min_size=1, max_size=60, unique_by=lambda p: p),
+    st.integers(1, 7),
+)
+def test_prior_max_matches_python(spark, keys, bucket):
+    from quern.operators.scans import prior_max
+
+    rows = [(k, o, (o * 37) % 11) for k, o in keys]
+    df = spark.createDataFrame(rows, "k string, o long, v long").repartition(3)
+    got = {(r["k"], r["o"]): r["p"] for r in prior_max(df, "o", "v", "p", by=["k"], bucket_size=bucket).collect()}
+    want = {}
+    for k, o, _ in rows:
+        earlier = [v for k2, o2, v in rows if k2 == k and o2 < o]
+        want[(k, o)] = max(earlier) if earlier else None
+    assert got == want
