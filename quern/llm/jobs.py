@@ -6,11 +6,15 @@ page, what was found or decided, with digests of long results.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, mixing, sharding, simhash
+from quern.llm import decontamination, mixing, sharding, simhash, tokens, warc
 from quern.llm.storage import stored
+from quern.session import run_dir
 from quern.sources.tables import read_table
 
 SHARDS = 40
@@ -61,3 +65,21 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, base_dir, "documents").select("doc_id", "text", "source"))
     taken = F.col("_mix.size") * F.size("_mix.copies")
     return mixed.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target", taken.cast("bigint").alias("taken"))
+
+
+def token_files(spark: SparkSession, base_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write all documents' token ids, each ending in ``end_id``, and report from the files where
+    each document starts, its number of ids and their checksum.
+
+    ``tokenizer`` is a tokenizer file; default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = run_dir(spark, "token-files")
+    tokens.write_token_files(read_table(spark, base_dir, "documents"), folder, Path(path).read_text(encoding="utf-8"), end_id)
+    return tokens.read_token_files(spark, folder)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages and list the records found in the archives."""
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,18 +1,34 @@
-"""Intermediate tables in the session's shared folder."""
+"""Intermediate tables and binary files in folders that all executors share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quern.session import run_dir
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps then read files that every executor can reach, so a lost executor costs
     its running tasks only, and an expensive input is not computed twice.
     """
     folder = run_dir(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.option("compression", compression).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def write_bytes(df: DataFrame, column: str, folder: str, separator: str = "\n") -> None:
+    """Write binary ``column`` as it is, one file per partition, ``separator`` after each row.
+
+    Spark's text writer copies a string's bytes unchanged.  Going through it (rather than
+    opening files in the tasks) reaches every file system that Spark knows and leaves
+    only the files of tasks that succeeded."""
+    df.select(F.col(column).cast("string")).write.option("lineSep", separator).text(folder)
+
+
+def read_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, content`` of the files that :func:`write_bytes` made; in path order they are
+    in the order of the partitions written."""
+    return spark.read.format("binaryFile").load(f"{folder}/part-*").select("path", "content")
