@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, mixing, sharding, simhash, tokens, warc
+from quern.llm import decontamination, mixing, personal, quality, sharding, simhash, tokens, warc
 from quern.llm.storage import stored
 from quern.session import run_dir
 from quern.sources.tables import read_table
@@ -24,6 +24,24 @@ def _text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document, whether the base rules reject it, the learned rule
+    that does (0: none), and whether it is kept."""
+    rated = quality.judged(read_table(spark, base_dir, "documents").select("doc_id", "text"), read_table(spark, base_dir, "labels"))
+    return rated.select("doc_id", "_stats.counts.*", "_quality.base_failed", "_quality.kept", "_quality.rule")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its e-mail and IP addresses, card and phone numbers by format rules, a
+    digest of those spans, and all spans found, as ``kind:start:end``."""
+    found = personal.personal_spans(read_table(spark, base_dir, "documents"))
+    spans, base = F.col("spans"), F.filter("spans", lambda s: s["base"])
+    said = lambda which: F.array_join(F.transform(which, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(said(base).cast("binary"), 256).alias("base_sha256"), said(spans).alias("spans"))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's shard and slot after a reproducible shuffle into 40 shards whose
     row counts differ by one at most; ``size`` is the text's bytes plus 16.
