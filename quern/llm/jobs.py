@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, mixing, personal, quality, sharding, simhash, tokens, warc
+from quern.llm import decontamination, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
 from quern.llm.storage import stored
 from quern.session import run_dir
 from quern.sources.tables import read_table
@@ -42,6 +42,16 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(said(base).cast("binary"), 256).alias("base_sha256"), said(spans).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: bytes cut because a document with a smaller id has the same 50 bytes, the
+    number of cuts, and a digest of what is left."""
+    cut = repeats.without_repeats(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's shard and slot after a reproducible shuffle into 40 shards whose
     row counts differ by one at most; ``size`` is the text's bytes plus 16.
