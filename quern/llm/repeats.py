@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,13 +185,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file.close()
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, passes: int = 2) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
     ``spans`` are the byte ranges cut (``start, end``, in order, not touching), ``kept`` the bytes
     left, which may end inside a character.  Matches are judged on the texts as given and
     never run across documents.  Rows with one ``doc_id`` do not cut each other; a row without
-    ``doc_id`` stays whole and cuts nothing.  A NULL text is empty.
+    ``doc_id`` stays whole and cuts nothing.  A NULL text is empty.  The anchors are dealt with in
+    ``passes`` shares, one after another: more of them need less disk for shuffles at a time.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text.alias("text"))
@@ -198,9 +200,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = _anchor_rows(known)
     several = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
     shared = stored(found.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "repeats")
-    stretches = _stretches(known.join(shared, "doc_id"))
-    ranges = stretches.repartition("anchor").mapInArrow(_repeated, "doc_id bigint, text_hash bigint, start bigint, end bigint")
-    ranges = stored(ranges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeats")
+    parts = []
+    for k in range(passes):
+        share = F.filter("shared", lambda anchor: F.pmod(anchor, F.lit(passes)) == k)
+        stretches = _stretches(known.join(shared.select("doc_id", share.alias("shared")), "doc_id"))
+        found = stretches.repartition("anchor").mapInArrow(_repeated, "doc_id bigint, text_hash bigint, start bigint, end bigint")
+        parts.append(stored(found, "repeats"))
+    ranges = reduce(DataFrame.union, parts).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

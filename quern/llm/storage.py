@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from quern.session import run_dir
 
+#: Session option: remove a query's shuffle files when it ends, not when the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps then read files that every executor can reach, so a lost executor costs
-    its running tasks only, and an expensive input is not computed twice.
+    its running tasks only, and an expensive input is not computed twice.  The shuffle files
+    behind ``df`` are of no further use then and are removed.
     """
-    folder = run_dir(df.sparkSession, job)
-    df.write.option("compression", compression).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, run_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", compression).parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def write_bytes(df: DataFrame, column: str, folder: str, separator: str = "\n") -> None:
