@@ -64,6 +64,17 @@ def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+def with_json(df: DataFrame, keep: list[str], json_col: str, name: str) -> DataFrame:
+    """``keep`` plus ``name``, the VARIANT value of JSON text; NULL where it is not one JSON value.
+
+    The parser ignores what follows a complete value.  Inside an array with a closing 0,
+    trailing text breaks the array or shifts the 0, and both are noticed."""
+    listed = bind_columns(df, [*keep], _list=F.try_parse_json(F.concat(F.lit("["), F.col(json_col), F.lit(",0]"))))
+    item = lambda i: F.variant_get("_list", f"$[{i}]", "variant")
+    alone = (F.schema_of_variant(item(1)) == "BIGINT") & item(2).isNull()
+    return bind_columns(listed, [*keep], **{name: F.when(alone, item(0))})
+
+
 def score_records(json_lines: DataFrame, json_col: str = "json", score_type: str = "bigint") -> DataFrame:
     """Parse ``{"name": ..., "score": ...}`` lines.
 
@@ -72,7 +83,7 @@ def score_records(json_lines: DataFrame, json_col: str = "json", score_type: str
     Extra keys are ignored.  ``is_object`` is false for lines that are not valid JSON
     objects.  Returns ``line_no, name, score, is_object``.
     """
-    bound = bind_columns(json_lines, ["line_no"], _v=F.try_parse_json(F.col(json_col)))
+    bound = with_json(json_lines, ["line_no"], json_col, "_v")
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     name = F.when(_json_type(v, "$.name") == "STRING", F.variant_get(v, "$.name", "string"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quern.functions.records import with_json
 from quern.session import run_dir
-from quern.sources.files import parse_json_columns, write_json, write_parquet
+from quern.sources.files import parse_json_columns, read_json_variant, write_json, write_parquet
 from quern.sources.tables import read_table
 
 # DuckDB: every score line parsed with schema (name STRING, score BIGINT).
@@ -49,8 +50,8 @@ def score_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Infer the schema of the JSON score lines as one mergeable aggregate over all
     lines: ``schema`` (type conflicts merge to VARIANT), ``lines`` read and
     ``objects``, the lines that are JSON objects."""
-    v = F.try_parse_json(F.col("json"))
-    return score_lines(spark, base_dir).agg(
+    v = F.col("v")
+    return with_json(score_lines(spark, base_dir), [], "json", "v").agg(
         F.schema_of_variant_agg(v).alias("schema"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.schema_of_variant(v).startswith("OBJECT<"), 1)).alias("objects"),
@@ -68,10 +69,9 @@ def typed_scores_from_variant(raw: DataFrame, col: str = "v", score_type: str =
     return raw.filter(is_object).select(name.alias("name"), score.alias("score"))
 
 
-def convert_json_to_parquet(spark: SparkSession, json_path: str, out_dir: str, src_format: str = "json", dst_format: str = "parquet") -> DataFrame:
-    """Load JSON Lines by format name, keep ``name, score`` and save by format name."""
-    raw = spark.read.format(src_format).option("singleVariantColumn", "v").load(json_path)
-    typed_scores_from_variant(raw).write.format(dst_format).save(out_dir)
+def convert_json_to_parquet(spark: SparkSession, json_path: str, out_dir: str, dst_format: str = "parquet") -> DataFrame:
+    """Load JSON Lines, keep ``name, score`` and save by format name."""
+    typed_scores_from_variant(read_json_variant(spark, json_path)).write.format(dst_format).save(out_dir)
     return spark.read.format(dst_format).load(out_dir).select("name", "score")
 
 

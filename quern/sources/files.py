@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quern.functions.binding import bind_columns
+from quern.functions.records import with_json
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +24,7 @@ def write_text(df: DataFrame, path: str, mode: str | None = None) -> None:
 def read_json_variant(spark: SparkSession, path: str, col: str = "v") -> DataFrame:
     """Read JSON Lines keeping each record whole as one VARIANT column, so JSON types
     (string vs number vs fraction) can still be told apart.  Invalid lines give NULL."""
-    return spark.read.format("json").option("singleVariantColumn", col).option("mode", "PERMISSIVE").load(path)
+    return with_json(spark.read.text(path), [], "value", col)
 
 
 def write_json(df: DataFrame, path: str, mode: str | None = None) -> None:
@@ -82,7 +83,7 @@ def _family(dtype: T.DataType) -> str | None:
 def parse_json_columns(df: DataFrame, keep: list[str], json_col: str, schema: T.StructType) -> DataFrame:
     """``keep`` columns plus the typed fields of ``json_col`` (see :func:`json_to_columns`),
     parsing each row's JSON once."""
-    bound = bind_columns(df, keep, _json_v=F.try_parse_json(F.col(json_col)))
+    bound = with_json(df, keep, json_col, "_json_v")
     return bind_columns(bound, keep, **{f.name: c for f, c in zip(schema.fields, json_to_columns(F.col("_json_v"), schema, parsed=True))})
 
 

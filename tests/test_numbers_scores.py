@@ -88,3 +88,16 @@ def test_number_rows_spreads_a_hot_group(spark):
         ids = sorted((r["id"] for r in rows if r["g"] == g), reverse=True)
         assert [rn for rn, _ in got] == list(range(1, len(ids) + 1))
         assert [i for _, i in sorted(got)] == ids
+
+
+def test_text_after_a_json_object_makes_the_line_invalid(spark, tmp_path):
+    from quern.functions.records import score_records
+    from quern.plans.scores import convert_json_to_parquet
+
+    good = '{"name":"a","score":90}'
+    lines = [good, good + " junk", good + "}", good + ",0", good + "," + good, "[1]", "", good + "  ", good + "]"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, json string")
+    assert sorted(r["line_no"] for r in score_records(df).filter("is_object").collect()) == [0, 7]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "scores.json").write_text("\n".join(lines))
+    assert convert_json_to_parquet(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 2
