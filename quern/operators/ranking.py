@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from quern.session import run_dir
 
-# Largest number of (partition, group) offset rows that is broadcast to every task.
-OFFSETS_BROADCAST_ROWS = 2_000_000
-
 
 def _cols(cs: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -42,7 +39,7 @@ def number_rows(
     tasks; each row gets its partition and in-partition index; a small table of
     per-(partition, group) sizes gives every partition the number of rows of the same
     group that sort before it.  That table has at most (#partitions + #groups) rows and
-    is broadcast when it is small, joined by key otherwise.  The sorted, indexed rows
+    is broadcast without groups (one row per partition); with them, Spark picks the join by its size.  The sorted, indexed rows
     are written once as Parquet under the shared checkpoint folder (and the small offset
     table checkpointed there), so both uses read identical indexes even if executors are
     lost and tasks re-run.
@@ -60,8 +57,6 @@ def number_rows(
     offsets = sizes.select(
         part, *by, first, F.coalesce(F.sum("_q_n").over(earlier), F.lit(0)).alias(before)
     ).checkpoint(eager=True)
-    # Without groups the table has one row per partition; with groups, check its size.
-    small = not by or offsets.count() <= OFFSETS_BROADCAST_ROWS
     right = offsets.select(
         F.col(part).alias("_r_part"), *[F.col(b).alias(f"_r_{b}") for b in by], first, before
     )
@@ -69,7 +64,7 @@ def number_rows(
         lambda a, b: a & b,
         [tagged[part] == right["_r_part"]] + [tagged[b].eqNullSafe(right[f"_r_{b}"]) for b in by],
     )
-    joined = tagged.join(F.broadcast(right) if small else right, cond, "inner")
+    joined = tagged.join(right if by else F.broadcast(right), cond, "inner")
     pos = (F.col(idx) - F.col(first) + F.col(before) + F.lit(1)).cast(dtype)
     return joined.select(*[tagged[c] for c in df.columns], pos.alias(name))
 

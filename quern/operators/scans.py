@@ -41,5 +41,8 @@ def prior_max(
     bucket_max = source.groupBy(*by, "_q_bucket").agg(F.max(value).alias("_q_bmax"))
     earlier = Window.partitionBy(*by).orderBy("_q_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select(*by, "_q_bucket", F.max("_q_bmax").over(earlier).alias("_q_pre"))
-    joined = running.join(prefix, [*by, "_q_bucket"])
-    return joined.withColumn(out, F.greatest("_q_in", "_q_pre")).drop("_q_bucket", "_q_in", "_q_pre")
+    same = running["_q_bucket"] == prefix["_q_bucket"]
+    for b in by:  # NULL is a group like any other
+        same &= running[b].eqNullSafe(prefix[b])
+    joined = running.join(prefix, same)
+    return joined.select(*[running[c] for c in df.columns], F.greatest("_q_in", "_q_pre").alias(out))

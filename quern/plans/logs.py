@@ -17,7 +17,6 @@ from quern.functions.records import log_fields, utc_day
 from quern.functions.text import fold_text, nonempty
 from quern.operators.ranking import top_n_per_group
 from quern.operators.scans import prior_max
-from quern.operators.sketches import heavy_hitters
 from quern.sources.tables import read_table
 
 # DuckDB: the space-split fields of a log line (trailing empty fields dropped).
@@ -95,17 +94,19 @@ def approx_distinct_searchers_per_day(spark: SparkSession, base_dir: str, rsd: f
 
 
 def approx_hot_terms_per_day(
-    spark: SparkSession, base_dir: str, support: float = 0.002, error: float = 0.001
+    spark: SparkSession, base_dir: str, support: float = 0.002, error: float = 0.001, tracked: int = 10_000
 ) -> DataFrame:
     """Terms holding at least ``support`` of a day's searches, with estimated counts.
 
-    Per-task Misra-Gries summaries keep memory bounded whatever the vocabulary; see
-    :func:`quern.operators.sketches.heavy_hitters` for the guarantees.
-    """
+    Each task keeps ``tracked`` counters a day whatever the vocabulary, and their sketches
+    are merged.  Terms are reported from half the allowed error below ``support``."""
     s = log_fields(read_table(spark, base_dir, "search_log"), ["user", "term"]).filter(nonempty(F.col("term")))
     once = s.select("msg_id", utc_day("event_ts").alias("day"), "term").distinct()
-    hot = heavy_hitters(once.select("day", "term"), "day", "term", support, error)
-    return hot.select("day", "term", F.col("est").cast("bigint").alias("est"))
+    least = support - error / 2
+    top = F.expr(f"approx_top_k(term, {int(1 / least) + 1}, {tracked})")
+    counted = once.groupBy("day").agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    found = counted.select("day", "n", F.inline("top").alias("term", "est"))
+    return found.filter(F.col("est") >= least * F.col("n")).select("day", "term", "est")
 
 
 LOG_TABLES = ("product_click_log", "search_log", "ad_click_log")
@@ -202,18 +203,23 @@ FROM d GROUP BY ALL
 """
 
 
+# Days from 1970-01-01 to the first and last day a calendar date can name.
+CALENDAR_DAYS = (-719_162, 2_932_896)
+
+
 def reported_day(text: Column) -> Column:
     """The UTC calendar day a client-reported click date names, or NULL: an ISO
-    date-time, a ``yyyy/MM/dd`` date or epoch seconds (up to 12 digits), each matched
+    date-time, a ``yyyy/MM/dd`` date or epoch seconds (of the years 1 to 9999), each matched
     exactly before it is converted, so no format is guessed leniently."""
     iso_ok = text.rlike(ISO_DATETIME) & F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
     iso = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     slash = F.try_to_date(text, "yyyy/MM/dd")
-    seconds = F.date_from_unix_date(F.floor(text.try_cast("bigint") / F.lit(86_400)).cast("int"))
+    day = F.floor(text.try_cast("bigint") / F.lit(86_400))
+    seconds = F.when(day.between(*CALENDAR_DAYS), F.date_from_unix_date(day.cast("int")))
     return (
         F.when(iso_ok, iso)
         .when(text.rlike(SLASH_DATE), slash)
-        .when(text.rlike(EPOCH_SECONDS) & (F.length(text) <= 12), seconds)
+        .when(text.rlike(EPOCH_SECONDS), seconds)
     )
 
 

@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quern.streaming.sinks import batch_folder_writer, start_foreach_batch
 
+#: Session option: merge a task's sessions of one user before the shuffle.
+MERGE_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def sessions(
     stream: DataFrame,
@@ -26,11 +29,10 @@ def sessions(
 ) -> DataFrame:
     """Streaming sessions per user: ``session`` (start, end), ``user``, ``events``.
 
-    Rows where ``counted`` is false get a NULL user (never reported) but still advance
-    event time; rows repeating ``dedup_key`` at the same event time count once.
+    Rows where ``counted`` is false are dropped after they have advanced event time; rows repeating ``dedup_key`` at the same event time count once.
     """
     marked = stream.withWatermark(ts, delay).dropDuplicates([dedup_key, ts])
-    keyed = marked.select(ts, F.when(counted, user).alias("user"))
+    keyed = marked.filter(counted).select(ts, user.alias("user"))
     return keyed.groupBy(F.session_window(ts, gap).alias("session"), "user").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -40,6 +42,12 @@ def closed_sessions(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions(counts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
-    """Write every session once it is closed."""
-    return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_sessions(b)), checkpoint, trigger=trigger, partitions=partitions)
+def start_sessions(counts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Write every session once it is closed.  Each task merges its own sessions first."""
+    spark = counts.sparkSession
+    before = spark.conf.get(MERGE_FIRST)
+    spark.conf.set(MERGE_FIRST, "true")
+    try:
+        return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_sessions(b)), checkpoint, trigger=trigger, partitions=partitions)
+    finally:
+        spark.conf.set(MERGE_FIRST, before)

@@ -29,11 +29,6 @@ def batch_folder_writer(out_dir: str, transform: Callable[[DataFrame, int], Data
     return write
 
 
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core available to the application."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Start streams inside this block with ``n`` shuffle (and state) partitions.
@@ -53,18 +48,17 @@ def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
 
 def start_foreach_batch(
     stream: DataFrame, fn: BatchFn, checkpoint: str, output_mode: str = "append",
-    trigger: dict | None = None, name: str | None = None, partitions: int | None = -1,
+    trigger: dict | None = None, name: str | None = None, partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with ``fn`` as its ``foreachBatch`` sink.
 
-    ``partitions`` sets the state/shuffle partition count of a new checkpoint: -1 (the
-    default) means one per core available, None keeps the session setting."""
+    ``partitions`` sets the state/shuffle partition count of a new checkpoint; by default
+    it is the session's ``spark.sql.shuffle.partitions``."""
     spark = stream.sparkSession
-    n = default_state_partitions(spark) if partitions == -1 else partitions
     w = stream.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    with state_partitions(spark, n):
+    with state_partitions(spark, partitions):
         return w.trigger(**trigger_options(trigger)).start()
 
 
@@ -96,15 +90,16 @@ def jdbc_replace_batch_writer(url: str, table: str, properties: dict | None = No
         jprops = jvm.java.util.Properties()
         for k, v in props.items():
             jprops.setProperty(k, str(v))
+        rows = batch.withColumn(batch_col, F.lit(batch_id).cast("bigint"))
+        rows.limit(0).write.mode("append").jdbc(url, table, properties=props)  # creates a missing table
         conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
         try:
-            if conn.getMetaData().getTables(None, None, table, None).next():
-                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {batch_col} = ?")
-                stmt.setLong(1, batch_id)
-                stmt.executeUpdate()
+            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {batch_col} = ?")
+            stmt.setLong(1, batch_id)
+            stmt.executeUpdate()
         finally:
             conn.close()
-        batch.withColumn(batch_col, F.lit(batch_id).cast("bigint")).write.mode("append").jdbc(url, table, properties=props)
+        rows.write.mode("append").jdbc(url, table, properties=props)
 
     return write
 

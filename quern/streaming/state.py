@@ -70,7 +70,7 @@ def first_search_fold(key: tuple, state: tuple | None, chunk: pd.DataFrame) -> t
     return (first_id, first_term, n + len(chunk))
 
 
-def start_first_search(searches: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
+def start_first_search(searches: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     from quern.functions.binding import bind_columns
     from quern.functions.text import field, nonempty, space_tokens
 

@@ -54,7 +54,7 @@ def closed_windows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def start_window_counts(counts: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
+def start_window_counts(counts: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write every window's counts once the window is complete."""
     return start_foreach_batch(counts, batch_folder_writer(out_dir, lambda b, _: closed_windows(b, keys)), checkpoint, trigger=trigger, partitions=partitions)
 
@@ -68,7 +68,7 @@ def start_window_top_n(
     out_dir: str,
     checkpoint: str,
     count_col: str = "n",
-    trigger: dict | None = None, partitions: int | None = -1,
+    trigger: dict | None = None, partitions: int | None = None,
 ) -> StreamingQuery:
     """Rank ``rank_key`` values by count within each window (and ``group_keys``), keeping
     ranks 1..n, once the window is complete.

@@ -26,7 +26,7 @@ def batch_word_counts(batch: DataFrame) -> DataFrame:
     return words_of(batch, keep=("batch_ts",)).groupBy("batch_ts", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def start_batch_word_count(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
+def start_batch_word_count(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Count words of each arriving batch of files; counts start again with every batch."""
     return start_foreach_batch(lines, batch_folder_writer(out_dir, lambda b, _: batch_word_counts(b)), checkpoint, trigger=trigger, partitions=partitions)
 
@@ -45,7 +45,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_running_word_count(
-    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1, emit: str = "all"
+    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = None, emit: str = "all"
 ) -> StreamingQuery:
     """Keep per-word totals in the checkpoint and write them after every batch.
 
@@ -73,7 +73,7 @@ def running_totals_per_batch(lines: DataFrame) -> DataFrame:
     ).select("batch_ts", "word", "count")
 
 
-def start_running_totals_to_sink(lines: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1) -> StreamingQuery:
+def start_running_totals_to_sink(lines: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write running totals of the words of every batch with ``write_batch`` (for instance
     :func:`quern.streaming.sinks.jdbc_replace_batch_writer`, which makes retries replace
     their own rows).  Deliver one arrival batch per trigger (e.g. ``maxFilesPerTrigger``)
@@ -88,7 +88,7 @@ def broker_lines(records: DataFrame) -> DataFrame:
 
 
 def start_broker_word_count(
-    records: DataFrame, out_dir: str, checkpoint_root: str, group: str, trigger: dict | None = None, partitions: int | None = -1
+    records: DataFrame, out_dir: str, checkpoint_root: str, group: str, trigger: dict | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Count words in message values per micro-batch, as consumer ``group``: the group's
     checkpoint holds its read positions, so a restart resumes after the last batch."""
@@ -112,7 +112,7 @@ def socket_lines(lines: DataFrame) -> DataFrame:
 
 
 def word_count_to_database(
-    lines: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None, trigger: dict | None = None, partitions: int | None = -1
+    lines: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None, trigger: dict | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Running word totals written to a database table after every batch; a batch that
     is re-run replaces its earlier rows (see ``jdbc_replace_batch_writer``)."""
@@ -123,7 +123,7 @@ def word_count_to_database(
 
 def broker_word_count(
     spark: SparkSession, bootstrap_servers: str, topics: list[str], out_dir: str, checkpoint_root: str,
-    group: str = "word-count", trigger: dict | None = None, partitions: int | None = -1,
+    group: str = "word-count", trigger: dict | None = None, partitions: int | None = None,
 ) -> StreamingQuery:
     """Word counts per micro-batch over message values read directly from broker topics
     (keys ignored), as consumer ``group``; restarting with the same ``checkpoint_root``
@@ -135,7 +135,7 @@ def broker_word_count(
 
 
 def socket_word_count(
-    spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = -1
+    spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, trigger: dict | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Word counts of each micro-batch of lines received from a TCP peer; counts start
     again in every batch.  (A socket source cannot replay data after a failure.)"""

@@ -3,7 +3,7 @@ from functools import reduce
 
 import pytest
 
-from quern.operators.extensions import reduce_values
+from quern.operators.extensions import flat_map_rows, reduce_values
 from quern.plans import custom_logic, numbers
 from tests.conftest import assert_same_rows, duck
 
@@ -29,10 +29,22 @@ def test_gcd_per_class_matches_brute_force(spark, odd_dir):
     assert got == {c: reduce(math.gcd, v) for c, v in by_class.items()}
 
 
-def test_global_reduce_and_nulls(spark):
-    df = spark.createDataFrame([(i, None if i % 7 == 0 else i) for i in range(1, 200)], "k int, v int").repartition(5)
-    got = reduce_values(df, "v", lambda a, b: a + b, "int").collect()
-    assert got[0]["result"] == sum(i for i in range(1, 200) if i % 7)
+def test_global_reduce_over_small_batches(spark):
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        df = spark.range(1, 101, numPartitions=5).selectExpr("id AS v").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+        assert [r[0] for r in reduce_values(df, "v", lambda a, b: a + b, "bigint").collect()] == [5050]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_large_integers_beside_nulls_stay_exact(spark):
+    big = 9007199254740993  # not a double
+    df = spark.createDataFrame([(1, big), (1, None), (None, big), (None, big), (2, None)], "k bigint, v bigint").coalesce(1)
+    assert {tuple(r) for r in reduce_values(df, "v", math.gcd, "bigint", key="k").collect()} == {(1, big), (None, big)}
+    rows = flat_map_rows(df, lambda r: [(r["v"],)], "v bigint").collect()
+    assert sorted(r["v"] or 0 for r in rows) == [0, 0, big, big, big]
 
 
 def test_side_effect_covers_every_row(spark, odd_dir):

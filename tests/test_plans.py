@@ -74,13 +74,13 @@ def test_row_numbering_runs_no_window_over_the_rows(spark, odd_dir):
     assert "Window" not in tree and "BroadcastHashJoin" in tree
 
 
-def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
+def test_table_join_shuffles_both_sides_so_it_can_be_split(spark, tmp_path):
     infos, marks = tmp_path / "infos", tmp_path / "scores"
     infos.mkdir()
     marks.mkdir()
     (infos / "part-0.txt").write_text("ann\x0118\nbob\x0119\ncy\x0120\n")
     (marks / "part-0.txt").write_text("ann\x0180\nbob\x0179\ncy\x0199\n")
-    out = students.good_students_table(spark, str(infos), str(marks), buckets=4)
+    out = students.good_students_table(spark, str(infos), str(marks))
     assert sorted(tuple(r) for r in out.collect()) == [("ann", 18, 80), ("cy", 20, 99)]
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -89,7 +89,7 @@ def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     tree = plan.split("\n\n")[0]
-    assert "SortMergeJoin" in tree and "Exchange" not in tree
+    assert "SortMergeJoin" in tree and tree.count("Exchange") >= 2
 
 
 def test_term_folding_runs_after_counting(spark, odd_dir):

@@ -31,6 +31,7 @@ def test_student_parsing_edge_cases(spark):
         (students.students_with_scores, students.STUDENTS_WITH_HIGH_SCORE_SQL),
         (students.students_with_optional_scores, students.STUDENTS_WITH_OPTIONAL_SCORES_SQL),
         (students.save_as_table_roundtrip, students.ACCEPTED_STUDENTS_SQL),
+        (students.good_students_left_join, students.GOOD_STUDENTS_LEFT_JOIN_SQL),
         (scores.parse_json_strings, scores.PARSED_SCORES_SQL),
         (scores.append_save_mode, scores.APPENDED_TWICE_SQL),
         (profiles.user_name_labels, profiles.USER_LABELS_SQL),
@@ -53,8 +54,8 @@ def test_quarantine_holds_rejected_lines(spark, odd_dir, tmp_path):
 def test_name_list_empty_and_quoted(spark, odd_dir):
     assert students.students_in_name_list(spark, odd_dir, names=[]).count() == 0
     rows = students.students_in_name_list(spark, odd_dir, names=["Umren O'Kamijo"]).collect()
-    assert all(r["name"] == "Umren O'Kamijo" for r in rows)
-    long_list = ["Umren O'Kamijo"] + [f"nobody {i}" for i in range(students.IN_LIST_LIMIT + 5)]
+    assert rows and all(r["name"] == "Umren O'Kamijo" for r in rows)
+    long_list = ["Umren O'Kamijo"] + [f"nobody {i}" for i in range(2000)]
     assert students.students_in_name_list(spark, odd_dir, names=long_list).count() == len(rows)
 
 
