@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.binding import bind_columns
-from quern.llm.storage import stored
+from quern.llm.storage import sampled, stored
 
 BLANK = r"[\x20\x09-\x0D]"
 #: What the rules may test; every value is a double computed from one text.
@@ -177,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> li
     Uses ``most_labelled`` labels at most, picked by a hash of the id; labels without an id
     or quality and documents that the base rules reject are left out."""
     usable = labels.filter("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 0).cast("int").alias("bad"))
-    picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(most_labelled)
+    picked = sampled(usable, most_labelled, "doc_id", "bad")
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # no more rows than most_labelled
     held_out = F.pmod(F.xxhash64(F.lit(1), F.col("doc_id")), F.lit(3)) == 0
     rows = with_statistics(texts).filter(~base_failed()).select(F.col("_stats.features").alias("features"), "bad", held_out.alias("held_out"))

@@ -41,3 +41,13 @@ def read_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """``path, content`` of the files that :func:`write_bytes` made; in path order they are
     in the order of the partitions written."""
     return spark.read.format("binaryFile").load(f"{folder}/part-*").select("path", "content")
+
+
+def sampled(df: DataFrame, most: int, *by: str) -> DataFrame:
+    """``most`` rows of ``df`` at most, the same ones each time, picked by a hash of columns ``by``.
+
+    Rows are thinned out in place first, so that hardly more than ``most`` of them travel."""
+    turn, n = F.xxhash64(F.lit(7), *by), df.count()
+    if n > 2 * most:
+        df = df.filter(turn < int(-(2**63) + 2**64 * 1.5 * most / n))
+    return df.orderBy(turn, *by).limit(most)

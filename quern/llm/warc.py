@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm.storage import read_bytes, write_bytes
+from quern.llm.storage import read_bytes, sampled, write_bytes
 
 DICTIONARY_FRAME = 0x184D2A5D
 #: An empty skippable frame, as text: the writer puts it between records.
@@ -78,7 +78,7 @@ def write_archives(
     Of pages with equal payloads, that with the largest ``page_id`` is written whole and the
     others refer to it; rows that repeat its id are written whole as well, and so are
     rows without any id to refer to.  A NULL ``html`` is an empty payload.  The dictionary is
-    built from ``samples`` pages picked by a hash of their text, up to ``sample_bytes`` each.
+    built from ``samples`` pages picked by a hash of their id, up to ``sample_bytes`` each.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("digest"))
@@ -86,8 +86,8 @@ def write_archives(
     refers_to = F.when(F.col("last") != F.coalesce("page_id", F.col("last") - 1), F.col("last"))
     rows = rows.join(copies, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
 
-    picked = pages.select("page_id", "url", F.substring(payload, 1, sample_bytes).alias("payload"), F.xxhash64("html").alias("turn"))
-    chosen = picked.orderBy("turn", "page_id").limit(samples).collect()
+    picked = sampled(pages.select("page_id", "url", "html"), samples, "page_id", "url")
+    chosen = picked.select("page_id", "url", F.substring(payload, 1, sample_bytes).alias("payload")).collect()
     dictionary = build_dictionary([record(r["page_id"], r["url"], bytes(r["payload"]), None, date) for r in chosen], dictionary_bytes)
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
 
