@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
+from quern.llm import decontamination, licences, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
 from quern.llm.storage import stored
 from quern.session import run_dir
 from quern.sources.tables import read_table
@@ -52,6 +52,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the licences whose notices it holds, with similarities."""
+    return licences.licence_notices(read_table(spark, base_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's shard and slot after a reproducible shuffle into 40 shards whose
     row counts differ by one at most; ``size`` is the text's bytes plus 16.
