@@ -38,7 +38,7 @@ def test_per_batch_and_running_counts_across_a_restart(spark, tmp_path):
 def test_one_event_falls_in_six_sliding_windows(spark, tmp_path):
     landing, out, ck = str(tmp_path / "logs"), str(tmp_path / "out"), str(tmp_path / "ck")
     t = dt.datetime(2026, 3, 1, 0, 1, 0)
-    rows = [(1, t, "leo iphone mobile_phone"), (1, t, "leo iphone mobile_phone"), (2, t + dt.timedelta(days=1), None)]
+    rows = [(1, t, "kim kettle kitchen"), (1, t, "kim kettle kitchen"), (2, t + dt.timedelta(days=1), None)]
     spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(landing)
     stream = log_stream(spark, landing)
     parts = space_tokens(F.col("line"))
@@ -50,7 +50,7 @@ def test_one_event_falls_in_six_sliding_windows(spark, tmp_path):
 
     got = sorted(tuple(r)[:5] for r in read_batches(spark, out, _parse_datatype_string(schema)).collect())
     starts = [dt.datetime(2026, 3, 1, 0, 0, 10) + dt.timedelta(seconds=10 * i) for i in range(6)]
-    assert got == [(s, s + dt.timedelta(seconds=60), "mobile_phone", "iphone", 1) for s in starts]
+    assert got == [(s, s + dt.timedelta(seconds=60), "kitchen", "kettle", 1) for s in starts]
 
 
 def test_ties_keep_first_products_by_name(spark):
@@ -61,11 +61,11 @@ def test_ties_keep_first_products_by_name(spark):
 
 def test_hive_text_rows(spark, tmp_path):
     p = tmp_path / "t.txt"
-    p.write_text("leo\x0118\nbad\x01x\nshort\nnull\x01\\N\nextra\x017\x01more\n")
+    p.write_text("kim\x0118\nbad\x01x\nshort\nnull\x01\\N\nextra\x017\x01more\n")
     from pyspark.sql.types import _parse_datatype_string
 
     rows = [tuple(r) for r in hive_text_rows(spark, str(p), _parse_datatype_string("name string, age int")).collect()]
-    assert rows == [("leo", 18), ("bad", None), ("short", None), ("null", None), ("extra", 7)]
+    assert rows == [("kim", 18), ("bad", None), ("short", None), ("null", None), ("extra", 7)]
 
 
 def test_thresholds_inclusive_and_exclusive(spark):
