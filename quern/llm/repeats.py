@@ -9,7 +9,9 @@ through a shuffle:
    text has few.  Anchors that occur in one document only are dropped.
 2. The stretches of text around the remaining anchors are shuffled by anchor and laid out
    as rows of a matrix, anchors below one another.  Equal strings now start in the same
-   column.
+   column.  A task that has sent a stretch keeps later copies of it back: their strings are
+   repeats already.  Stretches of an anchor that very many documents have are cut into
+   single strings and shuffled by those, so that no task receives them all.
 3. Each task sorts the suffixes of its rows column by column from the right.  A round adds
    one symbol to every row: the symbols before the sorted suffixes (the column's
    Burrows-Wheeler transform) are sorted stably, which orders the longer suffixes, and
@@ -26,6 +28,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +41,7 @@ PLACES = LENGTH - GRAM + 1  # where an anchor can start within a string
 COLUMNS = PLACES - 1 + LENGTH
 BYTES_AT_ONCE = 1 << 20
 PLACE_BITS = 40
+STRETCHES_REMEMBERED = 1 << 17  # per task; a forgotten one is only sent again
 
 
 def anchors(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -96,31 +101,47 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """The text around each anchor listed in ``shared``: ``anchor, doc_id, text_hash, at`` (where the
-    stretch starts in the text), ``lead`` (its first column) and ``bytes``."""
+    """The text around each anchor listed in ``shared``: ``meet`` (equal strings have equal values),
+    ``doc_id, text_hash, at`` (where the stretch starts in the text), ``size``, ``lead`` (its first
+    column) and ``bytes``, which are NULL if this task has sent them for an earlier document.
+
+    Around anchors that are in ``crowded`` too, each string is a stretch of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}
         for batch in batches:
-            ids, hashes, shared = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy(), batch["shared"]
+            ids, hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
             for first, after, flat, starts, ends in _pieces(batch["text"]):
                 text, begin, last, place, anchor = anchors(flat, starts, ends)
-                lists = [x.values.to_numpy() for x in shared[first:after]]
-                owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-                mark = np.int64(0x1E3779B97F4A7C15)
-                with np.errstate(over="ignore"):
-                    kept = np.isin(anchor + text * mark, np.concatenate(lists) + owner * mark)
+                kept = _listed(batch["shared"][first:after], text, anchor)
                 text, begin, last, place, anchor = (x[kept] for x in (text, begin, last, place, anchor))
-                body = flat.tobytes()
+                crowded = _listed(batch["crowded"][first:after], text, anchor)
+                if crowded.any():
+                    times = np.where(crowded, last - begin + 1, 1)
+                    text, begin, last, place, anchor, crowded = (np.repeat(x, times) for x in (text, begin, last, place, anchor, crowded))
+                    begin += np.arange(len(begin)) - np.repeat(np.cumsum(times) - times, times)
+                    last = np.where(crowded, begin, last)
+                body, doc = flat.tobytes(), ids[first + text]
                 parts = [body[a:b] for a, b in zip(begin.tolist(), (last + LENGTH).tolist())]
-                yield pa.record_batch(
-                    [
-                        pa.array(anchor), pa.array(ids[first + text]), pa.array(hashes[first + text]), pa.array(begin - starts[text]),
-                        pa.array((begin - place + PLACES - 1).astype(np.int32)), pa.array(parts, pa.binary()),
-                    ],
-                    names=["anchor", "doc_id", "text_hash", "at", "lead", "bytes"],
-                )
+                for i in np.flatnonzero(crowded).tolist():
+                    anchor[i] = np.uint64(xxhash.xxh64_intdigest(parts[i])).view(np.int64)
+                repeat = doc > np.array([sent.setdefault(p, d) for p, d in zip(parts, doc.tolist())], dtype=np.int64)
+                if len(sent) > STRETCHES_REMEMBERED:
+                    sent.clear()
+                columns = [np.where(repeat, doc, anchor), doc, hashes[first + text], begin - starts[text]]
+                columns += [(last + LENGTH - begin).astype(np.int32), (begin - place + PLACES - 1).astype(np.int32)]
+                yield pa.record_batch([*map(pa.array, columns), pa.array(parts, pa.binary(), mask=repeat)], names=names)
+
+    names = ["meet", "doc_id", "text_hash", "at", "size", "lead", "bytes"]
+    return docs.mapInArrow(run, "meet bigint, doc_id bigint, text_hash bigint, at bigint, size int, lead int, bytes binary")
+
 
-    return docs.mapInArrow(run, "anchor bigint, doc_id bigint, text_hash bigint, at bigint, lead int, bytes binary")
+def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether each anchor is in the list of its text."""
+    values = [x.values.to_numpy() for x in lists]
+    owner, mark = np.repeat(np.arange(len(values)), [len(x) for x in values]), np.int64(0x1E3779B97F4A7C15)
+    with np.errstate(over="ignore"):
+        return np.isin(anchor + text * mark, np.concatenate(values) + owner * mark)
 
 
 def earlier_strings(columns: Iterator[np.ndarray], docs: np.ndarray, lead: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -154,21 +175,24 @@ def earlier_strings(columns: Iterator[np.ndarray], docs: np.ndarray, lead: np.nd
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges (``start, end``) of strings that an earlier document has, from aligned stretches."""
-    names = ["doc_id", "text_hash", "at", "lead"]
+    names = ["doc_id", "text_hash", "at", "lead", "size"]
+    ranges = ["doc_id", "text_hash", "start", "end"]
     held: list[list[np.ndarray]] = []
     with tempfile.TemporaryDirectory() as folder:
         files = [open(f"{folder}/{c}", "w+b") for c in range(COLUMNS)]
         for batch in batches:
-            sizes = np.array([len(b.as_buffer()) for b in batch["bytes"]], dtype=np.int64)
-            lead = batch["lead"].to_numpy().astype(np.int64)
+            known = batch.filter(batch["bytes"].is_null())
+            yield pa.record_batch([*(known[c] for c in names[:3]), pc.add(known["at"], known["size"].cast("int64"))], names=ranges)
+            batch = batch.filter(batch["bytes"].is_valid())
+            sizes, lead = (batch[c].to_numpy().astype(np.int64) for c in ("size", "lead"))
             flat = np.frombuffer(b"".join(batch["bytes"].to_pylist()), dtype=np.uint8)
             rows = np.zeros((COLUMNS, len(sizes)), dtype=np.uint8)
             within = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             rows[np.repeat(lead, sizes) + within, np.repeat(np.arange(len(sizes)), sizes)] = flat
             for file, column in zip(files, rows):
                 file.write(column.tobytes())
-            held.append([*(batch[c].to_numpy().astype(np.int64) for c in names), sizes])
-        if held:
+            held.append([batch[c].to_numpy().astype(np.int64) for c in names])
+        if any(len(x[0]) for x in held):
             doc, text_hash, at, lead, sizes = (np.concatenate(x) for x in zip(*held))
             for file in files:
                 file.seek(0)
@@ -180,12 +204,12 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(0, len(row), 100_000):
                 part = slice(i, i + 100_000)
                 columns = [doc[row[part]], text_hash[row[part]], (begin + start)[part], (begin + end)[part] + LENGTH - 1]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["doc_id", "text_hash", "start", "end"])
+                yield pa.record_batch([pa.array(c) for c in columns], names=ranges)
         for file in files:
             file.close()
 
 
-def without_repeats(docs: DataFrame, passes: int = 2) -> DataFrame:
+def without_repeats(docs: DataFrame, passes: int = 2, crowd: int = 100_000) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
     ``spans`` are the byte ranges cut (``start, end``, in order, not touching), ``kept`` the bytes
@@ -193,18 +217,20 @@ def without_repeats(docs: DataFrame, passes: int = 2) -> DataFrame:
     never run across documents.  Rows with one ``doc_id`` do not cut each other; a row without
     ``doc_id`` stays whole and cuts nothing.  A NULL text is empty.  The anchors are dealt with in
     ``passes`` shares, one after another: more of them need less disk for shuffles at a time.
+    An anchor found more than ``crowd`` times has its strings spread over tasks; results are the same.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text.alias("text"))
     known = rows.filter(F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH))
     found = _anchor_rows(known)
-    several = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
-    shared = stored(found.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "repeats")
+    several = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).filter("a < b")
+    many = F.collect_set(F.when(F.col("n") > crowd, F.col("anchor"))).alias("crowded")
+    shared = stored(found.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"), many), "repeats")
     parts = []
     for k in range(passes):
         share = F.filter("shared", lambda anchor: F.pmod(anchor, F.lit(passes)) == k)
-        stretches = _stretches(known.join(shared.select("doc_id", share.alias("shared")), "doc_id"))
-        found = stretches.repartition("anchor").mapInArrow(_repeated, "doc_id bigint, text_hash bigint, start bigint, end bigint")
+        stretches = _stretches(known.join(shared.select("doc_id", share.alias("shared"), "crowded"), "doc_id"))
+        found = stretches.repartition("meet").mapInArrow(_repeated, "doc_id bigint, text_hash bigint, start bigint, end bigint")
         parts.append(stored(found, "repeats"))
     ranges = reduce(DataFrame.union, parts).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
