@@ -41,6 +41,7 @@ PLACES = LENGTH - GRAM + 1  # where an anchor can start within a string
 COLUMNS = PLACES - 1 + LENGTH
 BYTES_AT_ONCE = 1 << 20
 PLACE_BITS = 40
+TURNS = 64  # tasks that share the occurrences of a very common anchor
 STRETCHES_REMEMBERED = 1 << 17  # per task; a forgotten one is only sent again
 
 
@@ -107,35 +108,44 @@ def _stretches(docs: DataFrame) -> DataFrame:
 
     Around anchors that are in ``crowded`` too, each string is a stretch of its own."""
 
+    names = ["meet", "doc_id", "text_hash", "at", "size", "lead", "bytes"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[bytes, int] = {}
         for batch in batches:
             ids, hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
             for first, after, flat, starts, ends in _pieces(batch["text"]):
-                text, begin, last, place, anchor = anchors(flat, starts, ends)
+                text, begin, last, place, anchor = found = anchors(flat, starts, ends)
                 kept = _listed(batch["shared"][first:after], text, anchor)
-                text, begin, last, place, anchor = (x[kept] for x in (text, begin, last, place, anchor))
-                crowded = _listed(batch["crowded"][first:after], text, anchor)
-                if crowded.any():
-                    times = np.where(crowded, last - begin + 1, 1)
-                    text, begin, last, place, anchor, crowded = (np.repeat(x, times) for x in (text, begin, last, place, anchor, crowded))
+                text, begin, last, place, anchor = found = [x[kept] for x in found]
+                crowded, body = _listed(batch["crowded"][first:after], text, anchor), flat.tobytes()
+                parts, repeat = _new_parts(body, begin, last, ids[first + text], sent)
+                whole = repeat | ~crowded
+                rows = [(*(x[whole] for x in found), repeat[whole], [p for p, w in zip(parts, whole.tolist()) if w])]
+                if not whole.all():
+                    times = (last - begin + 1)[~whole]
+                    text, begin, last, place, anchor = (np.repeat(x[~whole], times) for x in found)
                     begin += np.arange(len(begin)) - np.repeat(np.cumsum(times) - times, times)
-                    last = np.where(crowded, begin, last)
-                body, doc = flat.tobytes(), ids[first + text]
-                parts = [body[a:b] for a, b in zip(begin.tolist(), (last + LENGTH).tolist())]
-                for i in np.flatnonzero(crowded).tolist():
-                    anchor[i] = np.uint64(xxhash.xxh64_intdigest(parts[i])).view(np.int64)
-                repeat = doc > np.array([sent.setdefault(p, d) for p, d in zip(parts, doc.tolist())], dtype=np.int64)
+                    parts, repeat = _new_parts(body, begin, begin, ids[first + text], sent)
+                    strings = np.array([xxhash.xxh64_intdigest(p) for p in parts], dtype=np.uint64).view(np.int64)
+                    rows.append((text, begin, begin, place, strings, repeat, parts))
                 if len(sent) > STRETCHES_REMEMBERED:
                     sent.clear()
-                columns = [np.where(repeat, doc, anchor), doc, hashes[first + text], begin - starts[text]]
-                columns += [(last + LENGTH - begin).astype(np.int32), (begin - place + PLACES - 1).astype(np.int32)]
-                yield pa.record_batch([*map(pa.array, columns), pa.array(parts, pa.binary(), mask=repeat)], names=names)
+                for text, begin, last, place, meet, repeat, parts in rows:
+                    doc = ids[first + text]
+                    columns = [np.where(repeat, doc, meet), doc, hashes[first + text], begin - starts[text]]
+                    columns += [(last + LENGTH - begin).astype(np.int32), (begin - place + PLACES - 1).astype(np.int32)]
+                    yield pa.record_batch([*map(pa.array, columns), pa.array(parts, pa.binary(), mask=repeat)], names=names)
 
-    names = ["meet", "doc_id", "text_hash", "at", "size", "lead", "bytes"]
     return docs.mapInArrow(run, "meet bigint, doc_id bigint, text_hash bigint, at bigint, size int, lead int, bytes binary")
 
 
+def _new_parts(body: bytes, begin: np.ndarray, last: np.ndarray, docs: np.ndarray, sent: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
+    """The bytes of each stretch, and whether an earlier document's are in ``sent``; adds those that are new."""
+    parts = [body[a:b] for a, b in zip(begin.tolist(), (last + LENGTH).tolist())]
+    return parts, docs > np.array([sent.setdefault(p, d) for p, d in zip(parts, docs.tolist())], dtype=np.int64)
+
+
 def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Whether each anchor is in the list of its text."""
     values = [x.values.to_numpy() for x in lists]
@@ -209,7 +219,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file.close()
 
 
-def without_repeats(docs: DataFrame, passes: int = 2, crowd: int = 100_000) -> DataFrame:
+def without_repeats(docs: DataFrame, passes: int = 2, crowds: int = 1000) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
     ``spans`` are the byte ranges cut (``start, end``, in order, not touching), ``kept`` the bytes
@@ -217,15 +227,24 @@ def without_repeats(docs: DataFrame, passes: int = 2, crowd: int = 100_000) -> D
     never run across documents.  Rows with one ``doc_id`` do not cut each other; a row without
     ``doc_id`` stays whole and cuts nothing.  A NULL text is empty.  The anchors are dealt with in
     ``passes`` shares, one after another: more of them need less disk for shuffles at a time.
-    An anchor found more than ``crowd`` times has its strings spread over tasks; results are the same.
+    Anchors that make up more than 1 / ``crowds`` of all occurrences (so there are fewer than
+    ``crowds``) are spread over tasks.  Neither option changes the result.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text.alias("text"))
     known = rows.filter(F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH))
     found = _anchor_rows(known)
     several = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).filter("a < b")
-    many = F.collect_set(F.when(F.col("n") > crowd, F.col("anchor"))).alias("crowded")
-    shared = stored(found.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"), many), "repeats")
+    several = stored(several.select("anchor", "n"), "repeats")
+    many = F.col("n") * crowds > (several.agg(F.sum("n")).first()[0] or 0)
+    crowded = several.filter(many).select("anchor", F.lit(True).alias("crowded"))
+    turns = F.when(many, F.sequence(F.lit(0), F.lit(TURNS - 1))).otherwise(F.array(F.lit(0)))
+    turn = F.when(F.col("crowded"), F.pmod("doc_id", F.lit(TURNS)).cast("int")).otherwise(0).alias("turn")
+    found = found.join(F.broadcast(crowded), "anchor", "left").select("doc_id", "anchor", "crowded", turn)
+    shared = found.join(several.select("anchor", F.explode(turns).alias("turn")), ["anchor", "turn"]).groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")
+    )
+    shared = stored(shared, "repeats")
     parts = []
     for k in range(passes):
         share = F.filter("shared", lambda anchor: F.pmod(anchor, F.lit(passes)) == k)

@@ -25,15 +25,15 @@ def plain_cut(rows):
     return out
 
 
-@pytest.mark.parametrize("crowd", [100_000, 40, 1])
-def test_cuts_match_brute_force(spark, crowd):
+@pytest.mark.parametrize("crowds", [1, 1000, 10**9])
+def test_cuts_match_brute_force(spark, crowds):
     rng = random.Random(9)
     passages = [prose(rng, n) for n in (8, 9, 12, 30, 80)] + ["é😀" * 30, "ab" * 60, "\x00" * 70, "x" * 49, "y" * 50]
     rows = documents()
     for i in range(150):
         parts = [p[rng.randint(0, 9) : len(p) - rng.randint(0, 9)] for p in rng.choices(passages, k=rng.randint(1, 4))]
         rows.append((rng.randint(0, 400), " ".join(f"{prose(rng, rng.randint(0, 9))} {p}" for p in parts), "en", "s", 1))
-    got = [(r["doc_id"], r["n_bytes"], sum(s["end"] - s["start"] for s in r["spans"]), len(r["spans"]), bytes(r["kept"])) for r in without_repeats(frame(spark, rows), crowd=crowd).collect()]
+    got = [(r["doc_id"], r["n_bytes"], sum(s["end"] - s["start"] for s in r["spans"]), len(r["spans"]), bytes(r["kept"])) for r in without_repeats(frame(spark, rows), crowds=crowds).collect()]
     want = plain_cut(rows)
     assert sum(w[2] for w in want) > 10_000
     assert sorted(got, key=repr) == sorted(want, key=repr)
