@@ -88,6 +88,16 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
             first, held = i, 0
 
 
+def merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges in order of owner and start, those of one owner that overlap or touch made one."""
+    order = np.lexsort((start, owner))
+    owner, start, end = owner[order], start[order], end[order]
+    far = owner << PLACE_BITS  # owners lie one behind the other on one line
+    reach = np.maximum.accumulate(far + end)
+    first = np.flatnonzero(np.r_[np.ones(min(1, len(far)), bool), (far + start)[1:] > reach[:-1]])
+    return owner[first], start[first], (reach[np.r_[first[1:], len(far)] - 1] - far[first] if len(far) else end)
+
+
 def _anchor_rows(docs: DataFrame) -> DataFrame:
     """``anchor, doc_id`` of every anchor run."""
 
@@ -120,11 +130,13 @@ def _stretches(docs: DataFrame) -> DataFrame:
                 text, begin, last, place, anchor = found = [x[kept] for x in found]
                 crowded, body = _listed(batch["crowded"][first:after], text, anchor), flat.tobytes()
                 parts, repeat = _new_parts(body, begin, last, ids[first + text], sent)
-                whole = repeat | ~crowded
-                rows = [(*(x[whole] for x in found), repeat[whole], [p for p, w in zip(parts, whole.tolist()) if w])]
-                if not whole.all():
-                    times = (last - begin + 1)[~whole]
-                    text, begin, last, place, anchor = (np.repeat(x[~whole], times) for x in found)
+                owner, start, end = merged(text[repeat], begin[repeat], last[repeat] + LENGTH)
+                rows = [(owner, start, end - LENGTH, start, owner, np.ones(len(owner), bool), [None] * len(owner))]
+                whole, split = ~repeat & ~crowded, ~repeat & crowded
+                rows.append((*(x[whole] for x in found), repeat[whole], [p for p, w in zip(parts, whole.tolist()) if w]))
+                if split.any():
+                    times = (last - begin + 1)[split]
+                    text, begin, last, place, anchor = (np.repeat(x[split], times) for x in found)
                     begin += np.arange(len(begin)) - np.repeat(np.cumsum(times) - times, times)
                     parts, repeat = _new_parts(body, begin, begin, ids[first + text], sent)
                     strings = np.array([xxhash.xxh64_intdigest(p) for p in parts], dtype=np.uint64).view(np.int64)
@@ -255,18 +267,16 @@ def without_repeats(docs: DataFrame, passes: int = 2, crowds: int = 1000) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc, body, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "ranges"))):
-                spans: list[list[int]] = []
-                for start, end in sorted((r["start"], r["end"]) for r in found or []):
-                    if spans and start <= spans[-1][1]:
-                        spans[-1][1] = max(end, spans[-1][1])
-                    else:
-                        spans.append([start, end])
-                edges = [0, *(x for s in spans for x in s), len(body)]
-                kept = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append({"doc_id": doc, "n_bytes": len(body), "spans": [{"start": a, "end": b} for a, b in spans], "kept": kept})
-            yield pa.RecordBatch.from_pylist(out, schema=kinds)
+            lists = batch["ranges"]
+            found, sizes = lists.flatten(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            owner, start, end = merged(np.repeat(np.arange(len(sizes)), sizes), *(found.field(i).to_numpy() for i in range(2)))
+            offsets = np.searchsorted(owner, np.arange(len(sizes) + 1)).tolist()
+            starts, ends, kept = start.tolist(), end.tolist(), []
+            for body, a, b in zip(batch["text"], offsets, offsets[1:]):
+                body = body.as_py()
+                kept.append(b"".join(body[x:y] for x, y in zip([0, *ends[a:b]], [*starts[a:b], len(body)])) if b > a else body)
+            spans = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(start), pa.array(end)], fields=list(span)))
+            yield pa.record_batch([batch["doc_id"], pc.binary_length(batch["text"]).cast("int64"), spans, pa.array(kept, pa.binary())], schema=kinds)
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     kinds = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(span)), ("kept", pa.binary())])
