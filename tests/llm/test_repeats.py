@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from quern.llm.repeats import LENGTH, without_repeats
+from quern.llm.repeats import LENGTH, merged, without_repeats
 from tests.llm.rows import documents, frame, prose
 
 
@@ -42,3 +43,14 @@ def test_cuts_match_brute_force(spark, crowds):
 def test_empty_and_short_tables(spark):
     assert without_repeats(frame(spark, [])).count() == 0
     assert [tuple(r)[:3] for r in without_repeats(frame(spark, [(1, "short", None, None, None)])).collect()] == [(1, 5, [])]
+
+
+def test_merged_ranges_cover_the_same_places():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 2, 40):
+        owner, start = rng.integers(0, 4, n), rng.integers(0, 90, n)
+        end = start + rng.integers(1, 12, n)
+        places = {(o, i) for o, a, b in zip(owner, start, end) for i in range(a, b)}
+        got = list(zip(*merged(owner, start, end)))
+        assert [(o, i) for o, a, b in got for i in range(a, b)] == sorted(places)
+        assert all(o != p or b < c for (o, _, b), (p, c, _) in zip(got, got[1:]))
