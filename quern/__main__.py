@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quern.plans import class_scores, corpus, custom_logic, logs, numbers, pairs, profiles, revenue, scores, students
+from quern.plans import audience, class_scores, corpus, custom_logic, logs, numbers, pairs, profiles, revenue, scores, students
 from quern.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -23,6 +23,7 @@ JOBS = {
     "line_char_lengths": corpus.line_char_lengths,
     "tokenize_lines": corpus.tokenize_lines,
     "cached_line_count": corpus.cached_line_count,
+    "file_keywords": corpus.file_keywords,
     "parse_number_lines": numbers.parse_number_lines,
     "sum_numbers": numbers.sum_numbers,
     "double_numbers": numbers.double_numbers,
@@ -63,6 +64,12 @@ JOBS = {
     "search_terms_per_day": logs.search_terms_per_day,
     "ad_clicks_by_reported_day": logs.ad_clicks_by_reported_day,
     "blocked_clicks_per_day": logs.blocked_clicks_per_day,
+    "clicks_by_country_report": audience.clicks_by_country_report,
+    "product_revenue_per_click": audience.product_revenue_per_click,
+    "related_products": audience.related_products,
+    "search_to_click_attribution": audience.search_to_click_attribution,
+    "suspicious_ad_clickers": audience.suspicious_ad_clickers,
+    "user_retention_by_first_day": audience.user_retention_by_first_day,
     "udf_scalar_apply": custom_logic.udf_scalar_apply,
     "udtf_flat_map": custom_logic.udtf_flat_map,
     "udaf_reduce": custom_logic.udaf_reduce,

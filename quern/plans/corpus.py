@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.operators.ranking import number_rows
+from quern.functions.text import space_tokens
+from quern.operators.ranking import number_rows, top_n_per_group
 from quern.operators.text import line_frequency as _line_frequency
 from quern.operators.text import line_lengths, tokenize, total_characters as _total_characters
 from quern.operators.text import word_count as _word_count
@@ -115,3 +116,28 @@ def cached_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         lines.unpersist()
     return spark.createDataFrame([(first, second)], "first_count bigint, second_count bigint")
+
+
+KEYWORDS_SQL = """
+WITH w AS (SELECT path, unnest(string_split(line, ' ')) AS word FROM corpus_lines),
+c AS (SELECT path, word, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT path, word, n, files, round(n * ln((SELECT count(*) FROM (SELECT DISTINCT path FROM corpus_lines)) / files), 6) AS score
+      FROM c JOIN f USING (word))
+SELECT path, rank, word, n, files, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank FROM s) WHERE rank <= 5
+"""
+
+
+def file_keywords(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """Per file, the ``n`` words that set it apart: frequent there and found in few other files
+    (occurrences times the logarithm of all files over files with the word)."""
+    lines = read_table(spark, base_dir, "corpus_lines")
+    total = lines.select("path").distinct().count()
+    words = lines.select("path", F.explode(space_tokens("line", drop_empty=True)).alias("word"))
+    counts = words.groupBy("path", "word").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.round(F.col("n") * F.ln(F.lit(total) / F.col("files")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    top = top_n_per_group(scored, ["path"], [F.col("score").desc(), F.col("word").asc()], n)
+    return top.select("path", "rank", "word", "n", "files", "score")
