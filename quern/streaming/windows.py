@@ -5,12 +5,18 @@ that contains it (length/slide of them).  A watermark bounds the state: windows
 emitted once the watermark passes their end, and rows later than the watermark are
 dropped.  Broker replays (same ``msg_id``) are removed with a watermark-bounded
 de-duplication before counting.
+
+Overlapping windows are put together from slices that do not overlap: a message is counted
+once, in its slice, and only the counts of closed slices are repeated for each window.  While
+late messages are awaited, the state holds slices, not every window over them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,12 +42,17 @@ def windowed_counts(
     false get NULL keys, are aggregated into NULL groups and never reported, but still
     advance event time.  Rows repeating ``dedup_key`` at the same event time count once.
     """
+    whole, step = (pd.Timedelta(text) // pd.Timedelta(microseconds=1) for text in (length, slide))
+    part = math.gcd(whole, step)  # the longest slice that all windows begin and end on
     marked = stream.withWatermark(ts, delay).dropDuplicates([dedup_key, ts])
     keyed = marked.select(
-        F.window(ts, length, slide).alias("window"),
+        F.window(ts, f"{part} microseconds").alias("window"),
         *[F.when(counted, expr).alias(name) for name, expr in keys.items()],
     )
-    return keyed.groupBy("window", *keys).agg(F.count(F.lit(1)).alias(count_col))
+    slices = keyed.groupBy("window", *keys).agg(F.count(F.lit(1)).alias(count_col))
+    if part == whole:
+        return slices
+    return slices.groupBy(F.window("window", length, slide).alias("window"), *keys).agg(F.sum(count_col).alias(count_col))
 
 
 def closed_windows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -52,17 +52,20 @@ def start_running_word_count(
     ``emit="all"`` writes the totals of every word seen so far (complete output) as the
     batch's snapshot.  ``emit="changed"`` writes only the words whose totals changed
     (update output), which keeps each batch's output proportional to its input when
-    the vocabulary is very large; :func:`read_running_word_count` reads either form.
+    the vocabulary is very large.  Give :func:`read_running_word_count` the same ``emit``.
     """
     mode = {"all": "complete", "changed": "update"}[emit]
     return start_foreach_batch(running_word_counts(lines), batch_folder_writer(out_dir), checkpoint, output_mode=mode, trigger=trigger, partitions=partitions)
 
 
-def read_running_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current totals ``word, count``: each word's value from the newest batch that wrote it
-    (for complete output that is the newest snapshot)."""
+def read_running_word_count(spark: SparkSession, out_dir: str, emit: str = "all") -> DataFrame:
+    """Current totals ``word, count`` of a stream started with the same ``emit``: the newest
+    snapshot alone, or each word's value from the newest batch that changed it."""
     rows = read_batches(spark, out_dir, WORD_COUNTS_SCHEMA)
-    return rows.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    if emit == "changed":
+        return rows.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.filter(F.col("batch_id") == F.lit(newest)).select("word", "count")
 
 
 def running_totals_per_batch(lines: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_running_counts_emitting_only_changed_words(spark, tmp_path):
     for batch, lines in [(1_000_000, ["a b a"]), (2_000_000, ["b c"])]:
         _land_text(landing, batch, lines)
         words.start_running_word_count(landed_text_stream(spark, landing), out, ck, emit="changed").awaitTermination()
-    running = {r["word"]: r["count"] for r in words.read_running_word_count(spark, out).collect()}
+    running = {r["word"]: r["count"] for r in words.read_running_word_count(spark, out, emit="changed").collect()}
     assert running == {"a": 2, "b": 2, "c": 1}
     written = read_batches(spark, out, words.WORD_COUNTS_SCHEMA).filter("batch_id = 1").count()
     assert written == 2
