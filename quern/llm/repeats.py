@@ -39,7 +39,7 @@ LENGTH = 50
 GRAM = 16
 PLACES = LENGTH - GRAM + 1  # where an anchor can start within a string
 COLUMNS = PLACES - 1 + LENGTH
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18  # arrays over these bytes stay in the processor cache
 PLACE_BITS = 40
 TURNS = 64  # tasks that share the occurrences of a very common anchor
 STRETCHES_REMEMBERED = 1 << 17  # per task; a forgotten one is only sent again
