@@ -108,10 +108,12 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id, text_hash, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, text_hash, fingerprint, component, component_id`` for every row of ``docs``.
 
     Documents whose fingerprints differ in ``distance`` bits or fewer are linked, and
-    ``component_id`` is the smallest ``doc_id`` reachable over links.  Copies share a
+    ``component_id`` is the smallest ``doc_id`` reachable over links.  Groups without any id
+    share a NULL there, and an id on two texts can name two groups; ``component``, the
+    group's smallest fingerprint, tells all groups apart.  Copies share a
     fingerprint and are grouped by it, so a group of copies costs one comparison however
     large it is.  A NULL text counts as empty (fingerprint zero, linked like any other);
     a NULL ``doc_id`` never names a component unless all its documents lack one.
@@ -124,16 +126,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = grouped.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    labels = grouped.join(named, "component").select("fingerprint", "component", "component_id")
+    return prints.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row left of each group of near duplicates: that with the smallest
     ``doc_id`` (NULL last)."""
-    found = near_duplicates(docs, shingle, distance).withColumn("_q_group", F.coalesce("component_id", F.lit(0)))
+    found = near_duplicates(docs, shingle, distance)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
-    kept = found.groupBy("component_id").agg(F.min(key).alias("k")).select(
+    kept = found.groupBy("component").agg(F.min(key).alias("k")).select(
         F.col("k.no_id").alias("_q_no_id"), F.col("k.id").alias("_q_id"), F.col("k.text_hash").alias("_q_hash")
     )
     keys = ["_q_no_id", "_q_id", "_q_hash"]

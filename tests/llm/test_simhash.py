@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 import xxhash
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quern.llm import simhash
 from quern.llm.components import connected_components
-from tests.llm.rows import documents, frame
+from tests.llm.rows import documents, frame, prose
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -85,3 +87,12 @@ def test_one_document_of_each_group_stays(spark):
     groups = {r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert kept.columns == docs.columns and sorted(ids) == sorted(groups)
     assert simhash.without_near_duplicates(frame(spark, [])).count() == 0
+
+
+def test_groups_without_an_id_or_with_a_shared_one_all_stay(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 60) for _ in range(6)]
+    rows = [(None, t) for t in texts[:4]] + [(None, texts[0]), (1, texts[4]), (1, texts[5]), (2, texts[4]), (3, texts[5])]
+    kept = simhash.without_near_duplicates(frame(spark, rows, "doc_id bigint, text string")).collect()
+    want = [(None, t) for t in texts[:4]] + [(1, texts[4]), (1, texts[5])]
+    assert sorted(map(tuple, kept), key=repr) == sorted(want, key=repr)
