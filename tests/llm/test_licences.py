@@ -1,19 +1,26 @@
 import random
 
-from quern.llm.licences import NOTICES, Templates, bigrams, licence_notices, passages
+from quern.llm.licences import NOTICES, WORD, Templates, bigrams, licence_notices
 from tests.llm.rows import documents, frame, prose
 
 
 def plain(text, least=0.8):
-    found = {}
-    for part in passages(text or ""):
-        scores = []
-        for name, notice in NOTICES:
-            a, b = bigrams(part), bigrams(notice)
-            scores.append((-2 * len(a & b) / (len(a) + len(b)), name))
-        score, name = min(scores)
-        if -score >= least:
-            found[name] = max(-score, found.get(name, 0))
+    """The best score over all windows, for each licence; the best notice of a place counts."""
+    words, windows = WORD.findall((text or "").lower()), []
+    pairs = list(zip(words, words[1:]))
+    for name, notice in NOTICES:
+        known = bigrams(notice)
+        for i in range(len(pairs)):
+            for j in range(i + 1, min(len(pairs), i + len(known) * 3 // 2) + 1) if pairs[i] in known else ():
+                part = set(pairs[i:j])
+                score = 2 * len(part & known) / (len(part) + len(known))
+                if score >= least:
+                    windows.append((-score, -len(known), name, i, j))
+    found, owner = {}, {}
+    for score, _, name, i, j in sorted(windows):
+        if 2 * sum(owner.get(k, name) != name for k in range(i, j)) <= j - i:
+            found.setdefault(name, -score)
+            owner = {k: name for k in range(i, j)} | owner
     return sorted(found.items())
 
 
@@ -31,5 +38,13 @@ def test_notices_match_brute_force(spark):
 
 
 def test_no_templates_and_no_rows(spark):
-    assert Templates([], 0.8).best("Released under the MIT License.") is None
+    assert Templates([], 0.8).found("Released under the MIT License.") == {}
     assert licence_notices(frame(spark, [])).count() == 0
+
+
+def test_notices_amid_other_text():
+    find = Templates(NOTICES, 0.8).found
+    assert find("Copyright 2020 Ann Lee. Released under the MIT License.") == {"MIT": 1.0}  # a made-up name
+    assert find("Some words first.\nThis work is licensed under the GNU General\nPublic License, version 3. More words\nfollow here.") == {"GPL-3.0": 1.0}
+    assert find("one two Licensed under CC BY 4.0. three Released under\n\nthe MIT License. four") == {"CC-BY-4.0": 1.0, "MIT": 1.0}
+    assert Templates([("X", "Unlicensed")], 0.8).found("it is unlicensed text") == {"X": 1.0}
