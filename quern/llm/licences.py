@@ -16,19 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by SPDX identifier; one licence may have several.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
+from quern.llm.licence_wordings import wordings
+
+#: Notices and full texts by SPDX identifier; one licence may have several.
+NOTICES = tuple(wordings())
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -72,7 +63,7 @@ class Templates:
 
     def found(self, text: str) -> dict[str, float]:
         """The best score of each licence.  Where windows overlap, the most similar notice counts
-        (ties: the largest), and others only if half of their window or more is free of it."""
+        (ties: the largest), and others only if half of their window or more is free of it.  Notices with an empty name compete but are not reported."""
         best: dict[str, float] = {}
         owners: dict[int, str] = {}
         for score, i, start, end in sorted(set(self.windows(text)), key=lambda w: (w[0], -len(self.pairs[w[1]]), self.names[w[1]], w[2])):
@@ -81,6 +72,7 @@ class Templates:
                 best.setdefault(name, -score)
                 for at in range(start, end):
                     owners.setdefault(at, name)
+        best.pop("", None)
         return best
 
 
