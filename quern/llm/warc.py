@@ -78,7 +78,8 @@ def write_archives(
     Of pages with equal payloads, that with the largest ``page_id`` is written whole and the
     others refer to it; rows that repeat its id are written whole as well, and so are
     rows without any id to refer to.  A NULL ``html`` is an empty payload.  The dictionary is
-    built from ``samples`` pages picked by a hash of their id, up to ``sample_bytes`` each.
+    built from ``samples`` pages picked by a hash of their id: up to ``sample_bytes`` each,
+    from a hashed offset, so that markup far down in long pages counts too.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("digest"))
@@ -87,7 +88,8 @@ def write_archives(
     rows = rows.join(copies, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
 
     picked = sampled(pages.select("page_id", "url", "html"), samples, "page_id", "url")
-    chosen = picked.select("page_id", "url", F.substring(payload, 1, sample_bytes).alias("payload")).collect()
+    offset = F.pmod(F.xxhash64("page_id", "url"), F.greatest(F.length(payload) - sample_bytes, F.lit(0)) + 1).cast("int")
+    chosen = picked.select("page_id", "url", F.substring(payload, offset + 1, F.lit(sample_bytes)).alias("payload")).collect()
     dictionary = build_dictionary([record(r["page_id"], r["url"], bytes(r["payload"]), None, date) for r in chosen], dictionary_bytes)
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
 

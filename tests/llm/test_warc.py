@@ -1,5 +1,7 @@
 import base64
 import hashlib
+import random
+import struct
 
 from quern.llm.warc import read_archives, write_archives
 
@@ -41,3 +43,13 @@ def test_small_and_empty_tables(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "one")).count() == 1
     write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_dictionary_knows_markup_far_down_in_pages(spark, tmp_path):
+    rng = random.Random(3)
+    foot = rng.randbytes(6000).hex()
+    rows = [(i, "u", rng.randbytes(10_000).hex() + foot) for i in range(60)]
+    write_archives(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "w"))
+    content = next((tmp_path / "w").glob("part-*")).read_bytes()
+    dictionary = content[8 : 8 + struct.unpack("<II", content[:8])[1]]
+    assert any(foot[i : i + 64].encode() in dictionary for i in range(0, len(foot), 64))
