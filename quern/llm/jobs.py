@@ -6,13 +6,14 @@ page, what was found or decided, with digests of long results.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.llm import decontamination, licences, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
+from quern.llm import byte_pairs, clusters, decontamination, licences, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
 from quern.llm.storage import stored
 from quern.session import run_dir
 from quern.sources.tables import read_table
@@ -116,3 +117,31 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, base_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def byte_pair_ids(spark: SparkSession, base_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encode all documents at byte level, decode the ids again, and report each document's number
+    of ids with digests of its ids and of the decoded bytes.
+
+    ``ranks`` is a rank file; default ``byte_bpe_multi_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
+    content = Path(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).read_bytes()
+    encoded = byte_pairs.with_ids(read_table(spark, base_dir, "documents").select("doc_id", "text"), content)
+    decoded = byte_pairs.with_bytes(encoded.drop("text"), content)
+    n = (F.octet_length("ids") / 4).cast("bigint")
+    return decoded.select("doc_id", n.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str, k: int = 40, rounds: int = 5, size: int = 64) -> DataFrame:
+    """Cluster all embeddings, their components taken as whole 256ths, around ``k`` centroids.
+
+    Per vector: its cluster, the squared distance to the centroid, those distances summed over
+    the cluster and over all vectors, and a digest of the centroid."""
+    vectors = clusters.whole_vectors(read_table(spark, base_dir, "embeddings"), size, 256)
+    vectors = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "vector")
+    found, centroids = clusters.k_means(vectors, clusters.first_by_hash(vectors, k, 2, "id"), rounds)
+    digests = [(c, hashlib.sha256(",".join(map(str, x)).encode()).hexdigest()) for c, x in enumerate(centroids)]
+    per_cluster = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row for each centroid
+    per_cluster = per_cluster.select("*", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"))
+    per_cluster = per_cluster.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    joined = found.join(F.broadcast(per_cluster), "cluster")
+    return joined.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
