@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.llm import byte_pairs, clusters, decontamination, licences, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
+from quern.llm import byte_pairs, clusters, decontamination, divergence, licences, mixing, personal, quality, repeats, sharding, simhash, tokens, warc
 from quern.llm.storage import stored
 from quern.session import run_dir
 from quern.sources.tables import read_table
@@ -145,3 +145,9 @@ def vector_clusters(spark: SparkSession, base_dir: str, k: int = 40, rounds: int
     per_cluster = per_cluster.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
     joined = found.join(F.broadcast(per_cluster), "cluster")
     return joined.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each source of a language, how far it is from every other one by the terms used, and
+    the 50 terms that mark it."""
+    return divergence.ranked_divergence(read_table(spark, base_dir, "documents"))
