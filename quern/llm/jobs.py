@@ -125,10 +125,9 @@ def byte_pair_ids(spark: SparkSession, base_dir: str, ranks: str | None = None)
 
     ``ranks`` is a rank file; default ``byte_bpe_multi_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
     content = Path(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).read_bytes()
-    encoded = byte_pairs.with_ids(read_table(spark, base_dir, "documents").select("doc_id", "text"), content)
-    decoded = byte_pairs.with_bytes(encoded.drop("text"), content)
+    encoded = byte_pairs.with_ids(read_table(spark, base_dir, "documents").select("doc_id", "text"), content, decoded="decoded")
     n = (F.octet_length("ids") / 4).cast("bigint")
-    return decoded.select("doc_id", n.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", n.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def vector_clusters(spark: SparkSession, base_dir: str, k: int = 40, rounds: int = 5, size: int = 64) -> DataFrame:

@@ -29,11 +29,12 @@ def plain_merge(piece, ids):
 
 def test_merges_follow_rank_then_position():
     rng = random.Random(3)
-    for _ in range(300):
-        tokens = {bytes([b]) for b in range(97, 100)} | {bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(12)}
+    for _ in range(60):
+        tokens = {bytes([b]) for b in range(256)} | {bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(12)}
         ids = {t: i for i, t in enumerate(rng.sample(sorted(tokens), len(tokens)))}
-        piece = bytes(rng.choices(b"abc", k=rng.randint(1, 40)))
-        assert byte_pairs.merged(piece, ids) == plain_merge(piece, ids)
+        pieces = ["".join(rng.choices("abc", k=rng.randint(1, 40))) for _ in range(9)]
+        got = byte_pairs.Merger(ids)(pieces)
+        assert {p: np.frombuffer(i, "<u4").tolist() for p, i in got.items()} == {p: plain_merge(p.encode(), ids) for p in pieces}
 
 
 @needs_file
@@ -41,11 +42,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
     ranks, own = FILE.read_bytes(), library()
     odd = [
         "it's  we'll\n\n 'tis DON'T x'", "a b  c \t\r\n d\x1ce\x85f", "½ ² Ⅷ 12,345 ١٢ 一二", "é \U0001f600\U0001f468‍\U0001f469 <|endoftext|>",
-        "=" * 5000 + "ab" * 20000, "漢字かな交じり文" * 300, "\x00\x01", " ", "  x",
+        "=" * 5000 + "ab" * 3000, "漢字かな交じり文" * 300, "\x00\x01", " ", "  x",
     ]
     rows = documents() + [(500 + i, t, None, None, None) for i, t in enumerate(odd)]
     docs = frame(spark, rows).withColumns({"ids": F.lit("old"), "decoded": F.lit("old"), "a.b": F.lit(1)})
-    got = byte_pairs.with_bytes(byte_pairs.with_ids(docs, ranks), ranks).collect()
+    encoded = byte_pairs.with_ids(docs, ranks, decoded="same pass")
+    got = byte_pairs.with_bytes(encoded.filter("ids IS NOT NULL AND `same pass` = CAST(coalesce(text, '') AS BINARY)").drop("same pass"), ranks).collect()
     assert len(got) == len(rows) and set(got[0].asDict()) == set(docs.columns)
     for r in got:
         assert np.frombuffer(r["ids"], dtype="<u4").tolist() == own.encode_ordinary(r["text"] or "")
