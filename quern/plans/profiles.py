@@ -1,5 +1,5 @@
-"""Jobs over the user-profile export: labels, default-format round trips and
-partition discovery."""
+"""Jobs over the user-profile export: labels, default-format round trips, partition
+discovery, and profiles as they were at some moment."""
 
 from __future__ import annotations
 
@@ -7,13 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quern.functions.records import product_clicks
+from quern.operators.joins import latest_before
+from quern.plans.logs import FIELDS_SQL
 from quern.session import run_dir
 from quern.sources.files import read_partitioned
-from quern.sources.tables import table_path
+from quern.sources.tables import read_table, table_path
 
 USER_LABELS_SQL = "SELECT user_id, 'Name: ' || name AS label FROM user_profiles"
 NAME_COLOR_SQL = "SELECT name, favorite_color FROM user_profiles"
 PROFILES_SQL = "SELECT user_id, name, favorite_color, favorite_numbers, updated_at, gender, country FROM user_profiles"
+PROFILE_AT_CLICK_SQL = f"""
+WITH clicks AS (SELECT msg_id, event_ts, f[1] AS "user", f[2] AS product, f[3] AS category
+                FROM (SELECT DISTINCT ON (msg_id) msg_id, event_ts, {FIELDS_SQL} AS f FROM product_click_log)
+                WHERE len(f) >= 3 AND f[1] <> '' AND f[2] <> '' AND f[3] <> ''),
+states AS (SELECT DISTINCT ON (name, updated_at) * FROM user_profiles ORDER BY name, updated_at, user_id DESC)
+SELECT msg_id, event_ts, "user", product, category, user_id, updated_at, favorite_color, favorite_numbers, gender, country
+FROM clicks ASOF LEFT JOIN states ON name = "user" AND updated_at <= event_ts
+"""
 
 PARTITION_KEYS = ["gender", "country"]
 
@@ -58,3 +69,12 @@ def partitioned_profiles_discovery(spark: SparkSession, base_dir: str) -> DataFr
     write_partitioned_profiles(src, root)
     back = read_partitioned(spark, root, schema=partitioned_schema(src))
     return back.select("user_id", "name", "favorite_color", "favorite_numbers", "updated_at", "gender", "country")
+
+
+def profile_at_click(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product click (replays once) with the profile its user had at that moment, however
+    old it was.  The six profile columns are NULL if the user had none yet."""
+    clicks = product_clicks(read_table(spark, base_dir, "product_click_log")).distinct()
+    states = profiles(spark, base_dir).withColumnRenamed("name", "user")
+    found = latest_before(clicks, states, "user", "event_ts", "updated_at", ties="user_id")
+    return found.select(*clicks.columns, "user_id", "updated_at", "favorite_color", "favorite_numbers", "gender", "country")
