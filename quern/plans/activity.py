@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.functions.records import log_fields, utc_day
+from quern.functions.records import log_fields, product_clicks, utc_day
 from quern.functions.text import nonempty
 from quern.operators.scans import last_seen, running_total
 from quern.plans.logs import FIELDS_SQL
@@ -57,3 +57,43 @@ def peak_concurrent_sessions(spark: SparkSession, base_dir: str, gap_us: int = 1
     peak = F.max(F.struct("sessions", (-F.col("ts")).alias("first"))).alias("peak")
     per_day = counted.groupBy(utc_day(F.timestamp_micros("ts")).alias("day")).agg(peak)
     return per_day.select("day", "peak.sessions", F.timestamp_micros(-F.col("peak.first")).alias("peak_ts"))
+
+
+HOUR = 3_600_000_000
+
+PATHS_SQL = f"""
+WITH s AS (SELECT DISTINCT f[1] AS u, event_ts AS t FROM (SELECT event_ts, {FIELDS_SQL} AS f FROM search_log) WHERE len(f) >= 2 AND f[1] <> '' AND f[2] <> ''),
+c AS (SELECT DISTINCT f[1] AS u, event_ts AS t FROM (SELECT event_ts, {FIELDS_SQL} AS f FROM product_click_log) WHERE len(f) >= 3 AND f[1] <> '' AND f[2] <> '' AND f[3] <> ''),
+a AS (SELECT DISTINCT f[2] AS u, event_ts AS t FROM (SELECT event_ts, {FIELDS_SQL} AS f FROM ad_click_log) WHERE len(f) >= 2 AND f[2] <> ''),
+steps AS (SELECT CAST(s.t AT TIME ZONE 'UTC' AS DATE) AS day, s.u, max(CASE WHEN a.t IS NOT NULL THEN 2 WHEN c.t IS NOT NULL THEN 1 ELSE 0 END) AS got
+          FROM s LEFT JOIN c ON c.u = s.u AND c.t BETWEEN s.t AND s.t + INTERVAL 1 HOUR
+                 LEFT JOIN a ON a.u = s.u AND a.t BETWEEN c.t AND s.t + INTERVAL 1 HOUR GROUP BY ALL)
+SELECT day, count(*) FILTER (WHERE got = 0) AS searched, count(*) FILTER (WHERE got = 1) AS clicked, count(*) FILTER (WHERE got = 2) AS ad_clicked
+FROM steps GROUP BY day
+"""
+
+
+def search_click_paths(spark: SparkSession, base_dir: str, within_us: int = HOUR) -> DataFrame:
+    """Per UTC day, the users whose furthest path from a search led nowhere, to a product click, or on to
+    an ad click, all within an hour of the search.
+
+    Going back in time, every event knows the next ad click and the next product click with the ad
+    click after it; a search then only compares times.  Time is cut into slots of an hour; clicks also
+    stand in the slot before their own, so a path lies within one slot and a busy user is
+    spread over tasks."""
+    at = F.unix_micros("event_ts").alias("at")
+    searches = log_fields(read_table(spark, base_dir, "search_log"), ["user", "term"]).filter(nonempty(F.col("user")) & nonempty(F.col("term")))
+    clicks = product_clicks(read_table(spark, base_dir, "product_click_log"))
+    ads = log_fields(read_table(spark, base_dir, "ad_click_log"), ["date", "user"]).filter(nonempty(F.col("user")))
+    step = [log.select("user", at, F.lit(i).alias("step")) for i, log in enumerate((searches, clicks, ads))]
+    events = step[0].union(step[1]).union(step[2]).distinct()
+    slot = F.floor(F.col("at") / F.lit(within_us))
+    events = events.withColumn("slot", F.explode(F.when(F.col("step") == 0, F.array(slot)).otherwise(F.array(slot - 1, slot))))
+
+    later = Window.partitionBy("user", "slot").orderBy(F.desc("at"), F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    is_step = lambda i, value: F.last(F.when(F.col("step") == i, value), ignorenulls=True).over(later)
+    known = events.withColumn("ad", is_step(2, F.col("at"))).withColumn("click", is_step(1, F.struct("at", "ad")))
+    in_time = lambda when: F.coalesce((when - F.col("at") <= within_us).cast("int"), F.lit(0))
+    got = in_time(F.col("click.at")) + in_time(F.col("click.ad"))
+    furthest = known.filter("step = 0").groupBy(utc_day(F.timestamp_micros("at")).alias("day"), "user").agg(F.max(got).alias("got"))
+    return furthest.groupBy("day").agg(*[F.count_if(F.col("got") == i).alias(name) for i, name in enumerate(["searched", "clicked", "ad_clicked"])])

@@ -3,7 +3,7 @@ discovery, and profiles as they were at some moment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ states AS (SELECT DISTINCT ON (name, updated_at) * FROM user_profiles ORDER BY n
 SELECT msg_id, event_ts, "user", product, category, user_id, updated_at, favorite_color, favorite_numbers, gender, country
 FROM clicks ASOF LEFT JOIN states ON name = "user" AND updated_at <= event_ts
 """
+PROFILE_HISTORY_SQL = """
+SELECT user_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+       name, favorite_color, favorite_numbers, gender, country
+FROM (SELECT DISTINCT ON (user_id, updated_at) * FROM user_profiles)
+"""
 
 PARTITION_KEYS = ["gender", "country"]
 
@@ -78,3 +83,36 @@ def profile_at_click(spark: SparkSession, base_dir: str) -> DataFrame:
     states = profiles(spark, base_dir).withColumnRenamed("name", "user")
     found = latest_before(clicks, states, "user", "event_ts", "updated_at", ties="user_id")
     return found.select(*clicks.columns, "user_id", "updated_at", "favorite_color", "favorite_numbers", "gender", "country")
+
+
+VERSION_COLUMNS = "user_id bigint, valid_from timestamp, name string, favorite_color string, favorite_numbers array<int>, gender string, country string"
+
+
+def update_profile_history(delivery: DataFrame, folder: str, buckets: int = 64) -> None:
+    """Bring the history of profile versions in ``folder`` up to date with a delivery of profile rows.
+
+    A version is valid from its ``updated_at`` until the user's next one, so an old row that comes late
+    splits the period of the version before it.  Users are dealt over ``buckets`` folders (the same
+    number in every call), and only those that the delivery touches are read and rewritten.
+    Versions are stored first and periods derived from them: deliveries may overlap, come in
+    any order, and run again after a failure half way."""
+    spark, versions, history = delivery.sparkSession, f"{folder}/versions", f"{folder}/history"
+    bucket = F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket")
+    new = delivery.withColumnRenamed("updated_at", "valid_from").dropDuplicates(["user_id", "valid_from"])
+    new = new.select("user_id", "valid_from", "name", "favorite_color", "favorite_numbers", "gender", "country", bucket)
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    known = lambda: spark.read.schema(f"{VERSION_COLUMNS}, bucket int").parquet(versions).filter(F.col("bucket").isin(touched))
+    new.limit(0).write.mode("append").partitionBy("bucket").parquet(versions)  # the folder exists from the first delivery on
+    unseen = new.join(known().select("bucket", "user_id", "valid_from"), ["bucket", "user_id", "valid_from"], "left_anti").select(*new.columns)
+    unseen.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(versions)
+    following = F.lead("valid_from").over(Window.partitionBy("bucket", "user_id").orderBy("valid_from"))
+    periods = known().withColumn("valid_to", following).hint("rebalance", "bucket")
+    periods.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history)
+
+
+def read_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile version with the period in which it was valid (``valid_to`` NULL: still is)."""
+    stored = spark.read.schema(f"{VERSION_COLUMNS}, valid_to timestamp, bucket int").parquet(f"{folder}/history")
+    return stored.select("user_id", "valid_from", "valid_to", "name", "favorite_color", "favorite_numbers", "gender", "country")

@@ -1,4 +1,4 @@
-"""Per-category revenue ranking over Hive default-format product rows."""
+"""Revenue per category over Hive default-format product rows: rankings and quantiles."""
 
 from __future__ import annotations
 
@@ -65,3 +65,37 @@ def top3_revenue_per_category(
     top = top_n_per_group(spark.table(table), ["category"], order, n, rank_col=None)
     save_as_table(top.select("product", "category", "revenue"), result_table, run_dir(spark, f"table_{result_table}"))
     return spark.table(result_table)
+
+
+SUMMARY_COLUMNS = "category string, n bigint, sketch binary"
+
+
+def add_revenue_summaries(lines: DataFrame, folder: str, k: int = 1000) -> None:
+    """Add one summary per category of revenue ``lines`` to ``folder``: the number of revenues and a
+    KLL sketch of them.
+
+    A sketch takes a few kilobytes whatever it stands for.  With ``k`` of 1000, the rank of a quantile
+    read from it is off by less than half a percent, also after merging.  Sketches are merged
+    within tasks first, so a category of any size is no burden.  Each delivery of lines may be
+    added once."""
+    revenues = revenue_records(lines).filter("revenue IS NOT NULL")
+    summaries = revenues.groupBy("category").agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("revenue", F.lit(k)).alias("sketch"))
+    summaries.write.mode("append").parquet(folder)
+
+
+def read_revenue_quantiles(spark: SparkSession, folder: str, shares: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9, 0.99)) -> DataFrame:
+    """``level, category, q, n, revenue``: quantiles of each category and of all revenue, from the
+    summaries alone."""
+    stored = spark.read.schema(SUMMARY_COLUMNS).parquet(folder)
+    merged = [F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch").alias("sketch")]
+    each = stored.groupBy("category").agg(*merged).select(F.lit("category").alias("level"), "*")
+    total = stored.agg(*merged).filter("n > 0").select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("category"), "*")
+    asked = [F.struct(F.lit(q).alias("q"), "n", F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias("revenue")) for q in shares]
+    return each.union(total).select("level", "category", F.inline(F.array(*asked)))
+
+
+def revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue quantiles per category and in total, read from stored summaries."""
+    folder = run_dir(spark, "revenue_summaries")
+    add_revenue_summaries(read_table(spark, base_dir, "revenue_file"), folder)
+    return read_revenue_quantiles(spark, folder)

@@ -11,7 +11,11 @@ from quern.operators.scans import last_seen, running_total
 from quern.plans import activity, profiles
 from tests.conftest import assert_same_rows
 
-REPORTS = [(profiles.profile_at_click, profiles.PROFILE_AT_CLICK_SQL), (activity.peak_concurrent_sessions, activity.PEAK_SESSIONS_SQL)]
+REPORTS = [
+    (profiles.profile_at_click, profiles.PROFILE_AT_CLICK_SQL),
+    (activity.peak_concurrent_sessions, activity.PEAK_SESSIONS_SQL),
+    (activity.search_click_paths, activity.PATHS_SQL),
+]
 
 
 @pytest.mark.parametrize("job,sql", REPORTS)
@@ -65,3 +69,16 @@ def test_sessions_that_touch_are_not_open_together(spark, tmp_path):
 def test_no_searches_give_no_days(spark, tmp_path):
     spark.createDataFrame([], "msg_id long, event_ts timestamp, line string").write.parquet(f"{tmp_path}/search_log.parquet")
     assert activity.peak_concurrent_sessions(spark, str(tmp_path)).collect() == []
+
+
+def test_paths_need_their_order_and_hour(spark, tmp_path):
+    at = lambda h, m: dt.datetime(2026, 3, 4, h, m)
+    rows = {
+        "search_log": [(1, at(9, 0), "ann tea"), (2, at(9, 0), "bob tea"), (3, at(9, 30), "eve tea"), (4, at(9, 59), "kim tea"), (5, at(12, 0), "ann pen")],
+        "product_click_log": [(1, at(9, 20), "ann a x"), (2, at(10, 0), "bob a x"), (3, at(10, 31), "eve a x"), (4, at(9, 59), "kim a x")],
+        "ad_click_log": [(1, at(9, 10), "d ann"), (2, at(10, 1), "d ann"), (3, at(10, 0), "d bob"), (4, at(10, 59), "d kim"), (5, at(11, 0), "d kim")],
+    }
+    for name, log in rows.items():
+        spark.createDataFrame(log, "msg_id long, event_ts timestamp, line string").write.parquet(f"{tmp_path}/{name}.parquet")
+    got = [tuple(r) for r in activity.search_click_paths(spark, str(tmp_path)).collect()]
+    assert got == [(dt.date(2026, 3, 4), 1, 1, 2)]  # eve's click came too late, ann's second ad click as well
