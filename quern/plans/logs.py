@@ -195,7 +195,7 @@ SELECT day,
               AND try_strptime(r, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
            THEN CAST(try_strptime(substr(r, 1, 10), '%Y-%m-%d') AS DATE)
          WHEN regexp_full_match(r, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN CAST(try_strptime(r, '%Y/%m/%d') AS DATE)
-         WHEN regexp_full_match(r, '[0-9]+') AND length(r) <= 12
+         WHEN regexp_full_match(r, '[0-9]+') AND TRY_CAST(r AS BIGINT) < 253402300800
            THEN DATE '1970-01-01' + CAST(floor(CAST(r AS BIGINT) / 86400) AS INTEGER)
        END AS reported_day,
        count(*) AS clicks

@@ -3,7 +3,7 @@ discovery, and profiles as they were at some moment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,12 +51,24 @@ def save_name_color_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.load(out)
 
 
+def folder_value(column: str) -> Column:
+    """``column`` as a folder name can hold it.  An empty name would read as NULL, so the empty string
+    becomes U+0001 (and a value of only that character gets one more)."""
+    return F.when(F.col(column).rlike("^\\x01*\\z"), F.concat(F.col(column), F.lit("\x01"))).otherwise(F.col(column)).alias(column)
+
+
+def value_of_folder(column: str) -> Column:
+    """What :func:`folder_value` was made from."""
+    return F.when(F.col(column).rlike("^\\x01+\\z"), F.substring(F.col(column), 2, 1 << 30)).otherwise(F.col(column)).alias(column)
+
+
 def write_partitioned_profiles(df: DataFrame, root: str) -> None:
     """One folder per gender, then per country (``gender=F/country=Borvania``).
 
     The ``rebalance`` hint lets adaptive execution split a very large (gender, country)
     group over several tasks and merge small ones, so files are neither tiny nor huge."""
-    df.hint("rebalance", *PARTITION_KEYS).write.partitionBy(*PARTITION_KEYS).parquet(root)
+    named = df.withColumns({k: folder_value(k) for k in PARTITION_KEYS})
+    named.hint("rebalance", *PARTITION_KEYS).write.partitionBy(*PARTITION_KEYS).parquet(root)
 
 
 def partitioned_schema(df: DataFrame) -> T.StructType:
@@ -73,7 +85,7 @@ def partitioned_profiles_discovery(spark: SparkSession, base_dir: str) -> DataFr
     src = profiles(spark, base_dir)
     write_partitioned_profiles(src, root)
     back = read_partitioned(spark, root, schema=partitioned_schema(src))
-    return back.select("user_id", "name", "favorite_color", "favorite_numbers", "updated_at", "gender", "country")
+    return back.select("user_id", "name", "favorite_color", "favorite_numbers", "updated_at", *map(value_of_folder, PARTITION_KEYS))
 
 
 def profile_at_click(spark: SparkSession, base_dir: str) -> DataFrame:

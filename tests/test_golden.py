@@ -1,7 +1,8 @@
-"""Golden tests: small literal inputs with results worked out by hand."""
+"""Golden tests: small made-up inputs with results worked out by hand."""
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quern.operators.joins import anti_join_flagged
 from quern.operators.ranking import top_n
@@ -11,69 +12,56 @@ from quern.plans.numbers import exact_sum, scale_by_shared_factor
 from quern.sources.files import json_to_columns, read_merged_parquet
 
 
-def ints(spark, n):
-    return spark.createDataFrame([(i,) for i in range(1, n + 1)], "value bigint")
+def readings(spark, *values):
+    return spark.createDataFrame([(v,) for v in values], "value bigint")
 
 
-def test_map_filter_take_sum(spark):
-    assert [r[0] for r in ints(spark, 5).select((F.col("value") * 2).alias("v")).collect()] == [2, 4, 6, 8, 10]
-    assert [int(r["scaled"]) for r in scale_by_shared_factor(ints(spark, 5), 3).collect()] == [3, 6, 9, 12, 15]
-    assert [r[0] for r in ints(spark, 10).filter(F.col("value") % 2 == 0).collect()] == [2, 4, 6, 8, 10]
-    assert [r[0] for r in top_n(ints(spark, 10), [F.col("value")], 3).collect()] == [1, 2, 3]
-    assert exact_sum(ints(spark, 10)).first()["total"] == 55
+def test_scaling_keeps_sign_and_repeats(spark):
+    got = scale_by_shared_factor(readings(spark, -40, 7, 7, 0), 25).collect()
+    assert sorted(int(r["scaled"]) for r in got) == [-1000, 0, 175, 175]
 
 
-def test_accumulated_total_is_gathered_during_an_action(spark, tmp_path):
-    obs = Observation("total")
-    ints(spark, 5).observe(obs, F.sum("value").alias("s")).write.parquet(str(tmp_path / "n"))
-    assert obs.get["s"] == 15
+def test_first_and_total_of_temperatures(spark):
+    table = readings(spark, 31, -12, 8, 8, 19, -12)
+    assert [r["value"] for r in top_n(table, [F.col("value")], 4).collect()] == [-12, -12, 8, 8]
+    assert exact_sum(table).first()["total"] == 42
 
 
-def test_hello_lines(spark):
-    lines = spark.createDataFrame([("hello you",), ("hello me",), ("hello world",)], "line string")
-    toks = [r["token"] for r in tokenize(lines).collect()]
-    assert len(toks) == 6 and toks.count("hello") == 3
-    assert {r["word"]: r["count"] for r in word_count(lines).collect()} == {"hello": 3, "you": 1, "me": 1, "world": 1}
+def test_total_gathered_while_writing(spark, tmp_path):
+    litres = Observation("litres")
+    readings(spark, 120, 455, 33).observe(litres, F.sum("value").alias("sum")).write.parquet(str(tmp_path / "tanks"))
+    assert litres.get["sum"] == 608
 
 
-def test_class_scores(spark):
-    df = spark.createDataFrame([("112011", 97), ("112012", 67), ("112011", 80), ("112012", 76)], "class_name string, score int")
-    lists = {r["class_name"]: r["scores"] for r in gather_sorted(df, "class_name", "score", "scores").collect()}
-    assert lists == {"112011": [80, 97], "112012": [67, 76]}
-    totals = {r["class_name"]: r["t"] for r in df.groupBy("class_name").agg(F.sum("score").alias("t")).collect()}
-    assert totals == {"112011": 177, "112012": 143}
+def test_words_of_a_shopping_note(spark):
+    note = spark.createDataFrame([("flour  eggs",), ("salt",), ("eggs salt eggs ",), ("",)], "line string")
+    assert sorted(r["token"] for r in tokenize(note).collect()) == ["", "", "eggs", "eggs", "eggs", "flour", "salt", "salt"]
+    assert {r["word"]: r["count"] for r in word_count(note).collect()} == {"": 2, "eggs": 3, "flour": 1, "salt": 2}
 
 
-def test_sort_by_key_descending(spark):
-    df = spark.createDataFrame([(65, "leo"), (50, "tom"), (100, "marry"), (80, "jack")], "score int, name string")
-    assert [r["name"] for r in df.orderBy(F.col("score").desc()).collect()] == ["marry", "jack", "leo", "tom"]
+def test_wind_speeds_gathered_per_station(spark):
+    rows = [("harbour", 14), ("summit", 61), ("harbour", 9), ("harbour", 14), ("pier", 22)]
+    lists = gather_sorted(spark.createDataFrame(rows, "station string, knots int"), "station", "knots", "speeds").collect()
+    assert {r["station"]: r["speeds"] for r in lists} == {"harbour": [9, 14, 14], "summit": [61], "pier": [22]}
 
 
-def test_count_by_key(spark):
-    df = spark.createDataFrame([("112011", "leo"), ("112011", "marry"), ("112012", "jack"), ("112012", "tom"), ("112012", "david")], "class_name string, name string")
-    assert {r["class_name"]: r["count"] for r in df.groupBy("class_name").count().collect()} == {"112011": 2, "112012": 3}
+def test_json_of_boats_becomes_columns(spark):
+    texts = ['{"berth": 12, "boat": "Kestrel", "sails": 2}', '{"boat": "Moth"}', '{"boat": 5, "berth": "3"}', "oar"]
+    schema = T.StructType([T.StructField("boat", T.StringType()), T.StructField("berth", T.LongType())])
+    table = spark.createDataFrame([(t,) for t in texts], "json string")
+    got = [tuple(r) for r in table.select(*json_to_columns(F.col("json"), schema)).collect()]
+    assert got == [("Kestrel", 12), ("Moth", None), (None, None), (None, None)]
 
 
-def test_json_strings_to_columns(spark):
-    from pyspark.sql import types as T
+def test_folder_with_two_schemas(spark, tmp_path):
+    folder = str(tmp_path / "parcels")
+    spark.createDataFrame([("p1", 250), ("p2", 90)], "parcel string, grams int").write.parquet(folder)
+    spark.createDataFrame([("p3", "Oslo")], "parcel string, city string").write.mode("append").parquet(folder)
+    rows = read_merged_parquet(spark, folder).select("parcel", "grams", "city").collect()
+    assert sorted(map(tuple, rows)) == [("p1", 250, None), ("p2", 90, None), ("p3", None, "Oslo")]
 
-    js = spark.createDataFrame([('{"name":"Leo","age":18}',), ('{"name":"Marry","age":17}',), ('{"name":"Jack","age":19}',)], "json string")
-    schema = T.StructType([T.StructField("age", T.LongType()), T.StructField("name", T.StringType())])
-    rows = [tuple(r) for r in js.select(*json_to_columns(F.col("json"), schema)).collect()]
-    assert rows == [(18, "Leo"), (17, "Marry"), (19, "Jack")]
 
-
-def test_squares_and_cubes_merge(spark, tmp_path):
-    out = str(tmp_path / "merged")
-    spark.createDataFrame([(i, i * i) for i in range(1, 6)], "value int, square int").write.parquet(out)
-    spark.createDataFrame([(i, i ** 3) for i in range(6, 11)], "value int, cube int").write.mode("append").parquet(out)
-    rows = read_merged_parquet(spark, out).select("value", "square", "cube").collect()
-    assert len(rows) == 10
-    assert sum(r["cube"] is None for r in rows) == 5 and sum(r["square"] is None for r in rows) == 5
-
-
-def test_one_blocked_user(spark):
-    clicks = spark.createDataFrame([("20260304 tom",), ("20260304 leo",), ("20260304 jack",)], "line string")
-    clicks = clicks.select("line", F.split("line", " ")[1].alias("user"))
-    flags = spark.createDataFrame([("tom", True)], "user string, blocked boolean")
-    assert sorted(r["user"] for r in anti_join_flagged(clicks, flags, "user", "blocked").collect()) == ["jack", "leo"]
+def test_barred_members_may_not_enter(spark):
+    visits = spark.createDataFrame([("ida", 8), ("noor", 9), ("ida", 17), ("pavel", 12)], "member string, hour int")
+    barred = spark.createDataFrame([("ida", True), ("pavel", False)], "member string, barred boolean")
+    assert sorted(r["hour"] for r in anti_join_flagged(visits, barred, "member", "barred").collect()) == [9, 12]

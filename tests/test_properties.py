@@ -97,7 +97,7 @@ def py_reported_day(s):
             return dt.datetime.strptime(s, "%Y/%m/%d").date()
         except ValueError:
             return None
-    if re.fullmatch(r"[0-9]+", s) and len(s) <= 12:
+    if re.fullmatch(r"[0-9]+", s) and int(s) < 253_402_300_800:  # the year 10000
         return dt.date(1970, 1, 1) + dt.timedelta(days=int(s) // 86400)
     return None
 
@@ -111,7 +111,7 @@ date_texts = st.lists(date_pieces, max_size=7).map("".join)
 def test_reported_day_matches_python(spark, values):
     from quern.plans.logs import reported_day
 
-    values = values + ["2026-03-04T10:15:02", "2026/03/04", "1772618102", "2026-02-29T00:00:00", "2024/02/29"]
+    values = values + ["2026-03-04T10:15:02", "2026/03/04", "1772618102", "2026-02-29T00:00:00", "2024/02/29", "253402300799", "253402300800", "311772618102"]
     df = spark.createDataFrame([(v,) for v in values], "d string")
     got = [r[0] for r in df.select(reported_day(F.col("d"))).collect()]
     assert got == [py_reported_day(v) for v in values]

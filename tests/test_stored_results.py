@@ -57,3 +57,12 @@ def test_history_rewrites_touched_buckets_only(spark, tmp_path):
     assert len(before) > 3 and sum(before[b] != after[b] for b in before) == 1
     got = profiles.read_profile_history(spark, str(tmp_path / "h")).filter("user_id = 3").orderBy("valid_from").collect()
     assert [(r["valid_from"], r["valid_to"], r["favorite_color"]) for r in got] == [(day(2), day(5), "blue"), (day(5), day(9), "red"), (day(9), None, None)]
+
+
+def test_empty_and_missing_folder_values_stay_apart(spark, tmp_path):
+    values = ["", None, "F", "\x01", "a/b=c", " "]
+    rows = [(i, g, c) for i, (g, c) in enumerate((g, c) for g in values for c in values)]
+    made = spark.createDataFrame(rows, "user_id long, gender string, country string").selectExpr("*", "'u' AS name", "'red' AS favorite_color", "array(1) AS favorite_numbers", "timestamp'2026-03-04' AS updated_at")
+    made.write.parquet(f"{tmp_path}/user_profiles.parquet")
+    got = profiles.partitioned_profiles_discovery(spark, str(tmp_path)).select("user_id", "gender", "country").collect()
+    assert sorted(map(tuple, got)) == rows
