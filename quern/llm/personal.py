@@ -1,4 +1,4 @@
-"""Personal data in texts, found by labelers that vote and a classifier trained on their votes.
+"""Personal data and secrets in texts, found by labelers that vote and a classifier trained on their votes.
 
 Broad patterns propose candidate spans.  Four simple labelers judge each one: a format
 rule, a gazetteer (known top-level domains, calling codes, card issuers, routable
@@ -7,8 +7,10 @@ reliable alone and no span is labelled, so expectation-maximisation estimates fr
 agreement how far each can be trusted and how likely each candidate is real.  A logistic
 classifier trained on those estimates then decides, as one Spark expression.
 
-Spans that pass the format rule of their kind are always reported; the classifier adds
-others that look real, such as phone numbers written without a country code.
+Addresses and numbers that pass the format rule of their kind are always reported; the classifier
+adds others that look real, such as phone numbers written without a country code, and decides
+alone on secrets: keys, tokens and passwords, which have no format of their own.  Passwords
+that look like words may be missed.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from quern.functions.binding import bind_columns
 from quern.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
+ALL_KINDS = (*KINDS, "secret")
 LABELERS = ("format", "gazetteer", "context", "whole")
 FEATURES = (*LABELERS, "separated", "short")
 
@@ -35,19 +38,26 @@ CANDIDATES = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "national": r"(?<![0-9+(.-])(?<![0-9+]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    # what is assigned to a telling name, or any long run of letters and digits
+    "secret": r"(?<=(?:key|token|secret|passw(?:or)?d|pwd)[\"']?\x20?[:=]\x20?[\"']?)[^\s\"'=:,;]{6,}+"
+    r"|(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+",
 }
 #: A character that every candidate holds; texts without it are not searched.
 NEEDS = {"email": "@", "phone": "+"}
+#: Likewise, a pattern that must occur.
+NEEDS_MATCH = {"national": "[0-9]{2}", "secret": r"[0-9]|[:=]"}
 
 TOP_LEVEL_DOMAINS = r"\.(com|org|net|edu|gov|int|mil|info|biz|io|ai|app|dev|eu|uk|de|fr|es|it|nl|ch|at|be|pl|se|no|fi|dk|pt|ie|us|ca|mx|br|ar|au|nz|jp|cn|kr|in|ru|za)$"
 CALLING_CODES = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
 CARD_ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65|35)"
+TOKEN_FORMS = r"^(AKIA|ASIA|AIza|gh[opsu]_|sk-|xox[abp]-|eyJ)|^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 ROUTABLE = r"^(?!0+\.|127\.|22[4-9]\.|2[345][0-9]\.)"
 CONTEXT = {
     "email": r"(?i)(mail|contact|write|correo|adresse)\W{0,3}\w{0,4}\W{0,3}$",
     "ip": r"(?i)\b(ip|host|server|address|login|from)\W{0,3}\w{0,4}\W{0,3}$",
     "card": r"(?i)(card|visa|mastercard|credit|tarjeta|carte|karte)\W{0,3}\w{0,6}\W{0,3}$",
     "phone": r"(?i)(phone|tel|call|mobile|cell|fax|telefon|móvil)\W{0,3}\w{0,4}\W{0,3}$",
+    "secret": r"(?i)(key|token|secret|passw(or)?d|pwd|bearer)[\"']?\s{0,2}[:=]?\s{0,2}[\"']?$",
 }
 OCTET = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -70,11 +80,12 @@ def well_formed(form: Column, value: Column) -> Column:
         .when(form == "ip", value.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"))
         .when((form == "card") & length.between(14, 19), passes_luhn(_digits(value)))
         .when(form == "phone", length.between(10, 15))
+        .when(form == "secret", F.regexp_count(value, F.lit("[A-Za-z][0-9]")) >= 3)
         .otherwise(False)
     )
 
 
-def _yes(condition: Column, otherwise: int) -> Column:
+def _yes(condition: Column, otherwise: int | Column) -> Column:
     return F.when(condition, 1).otherwise(otherwise)
 
 
@@ -93,11 +104,12 @@ def _votes(form: Column, value: Column, before: Column, after: Column) -> dict[s
         F.when(kind == "email", _yes(F.lower(value).rlike(TOP_LEVEL_DOMAINS), 0))
         .when(kind == "ip", _yes(value.rlike(ROUTABLE), -1))
         .when(kind == "card", _yes(_digits(value).rlike(CARD_ISSUERS), -1))
+        .when(kind == "secret", _yes(value.rlike(TOKEN_FORMS), 0))
         .otherwise(F.when(form == "national", 0).otherwise(_yes(value.rlike(CALLING_CODES), -1)))
     )
-    told = reduce(lambda a, k: a.when(kind == k, _yes(before.rlike(CONTEXT[k]), 0)), KINDS, F.when(F.lit(False), 0))
+    told = reduce(lambda a, k: a.when(kind == k, _yes(before.rlike(CONTEXT[k]), -1 if k == "secret" else 0)), ALL_KINDS, F.when(F.lit(False), 0))
     return {
-        "format": _yes(well_formed(form, value), -1),
+        "format": _yes(well_formed(form, value), F.when(form == "secret", 0).otherwise(-1)),  # a password may look like a word
         "gazetteer": listed,
         "context": told,
         "whole": _yes(~before.rlike(r"[\p{L}0-9_]$") & ~after.rlike(r"^[\p{L}0-9_]"), -1),
@@ -125,7 +137,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = {}
     for form, pattern in CANDIDATES.items():
-        possible = text.contains(NEEDS[form]) if form in NEEDS else text.rlike("[0-9]{2}" if form == "national" else "[0-9]")
+        possible = text.contains(NEEDS[form]) if form in NEEDS else text.rlike(NEEDS_MATCH.get(form, "[0-9]"))
         found[f"_q_{form}"] = F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     out = bind_columns(docs.select("doc_id", "text"), ["*"], **found)
     lists = []
@@ -196,8 +208,8 @@ def personal_spans(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``doc_id, spans`` for every row of ``docs`` (``doc_id, text``; NULL text: empty).
 
     ``spans`` holds ``start, kind, end, value, base`` in order of start and kind; offsets
-    count code points, the end is exclusive.  ``base`` spans pass their kind's format rule;
-    others have a probability of ``least`` or more by the trained classifier.  Candidates of one form never overlap: they are
+    count code points, the end is exclusive.  ``base`` spans are of ``KINDS`` and pass their format rule;
+    others, secrets among them, have a probability of ``least`` or more by the trained classifier.  Candidates of one form never overlap: they are
     found from left to right, and one that fails is not tried again at another place.
     """
     rows = stored(candidates(docs), "personal")
@@ -212,8 +224,8 @@ def personal_spans(docs: DataFrame, least: float = 0.9) -> DataFrame:
     for kind, weights in classifiers(spans).items():
         terms = [F.lit(w) * F.col(f) for w, f in zip(weights, FEATURES)]
         score = score.when(F.col("kind") == kind, reduce(lambda a, b: a + b, terms, F.lit(weights[-1])))
-    base = F.col("format") == 1
-    span = F.struct("start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("turn"), "end", "kind", "value", base.alias("base"))
+    base = (F.col("format") == 1) & F.col("kind").isin(*KINDS)
+    span = F.struct("start", F.array_position(F.array(*map(F.lit, ALL_KINDS)), F.col("kind")).alias("turn"), "end", "kind", "value", base.alias("base"))
     kept = spans.filter(base | (score >= math.log(least / (1 - least)))).groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     joined = rows.select("row", "doc_id").join(kept, "row", "left")
     return joined.select("doc_id", F.coalesce("spans", F.array().cast(kept.schema["spans"].dataType)).alias("spans"))

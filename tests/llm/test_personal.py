@@ -59,9 +59,26 @@ def test_classifier_adds_real_looking_spans_and_leaves_prose_alone(spark):
     rows += [(200 + i, f"{prose(rng, 9)} part{rng.randint(10**15, 10**16)}x {prose(rng, 5)}", "en", "s", 1) for i in range(60)]
     got = {r["doc_id"]: r["spans"] for r in personal.personal_spans(frame(spark, rows)).collect()}
     assert all(len(got[i]) == 1 for i in range(80))
+    assert [[(s["kind"], s["base"]) for s in got[i]] for i in range(100, 120)] == [[("phone", False)]] * 20
     assert not [s for i in range(200, 260) for s in got[i] if not s["base"]]
 
 
+def test_secrets_are_found_by_their_votes(spark):
+    """Made-up keys and passwords in assignments, beside long words, file names and numbers that are none."""
+    rng = random.Random(9)
+    key = lambda n, of="0123456789abcdef": "".join(rng.choices(of, k=n))
+    assigned = [lambda: (f'token = "{k}"', k) if (k := key(40)) else None, lambda: (f"api_key: {k}", k) if (k := "AKIA" + key(16, "ABCDEFGH234567")) else None, lambda: (f"password={k}", k) if (k := "-".join(rng.choice("kmpqx") + key(1, "23456789") for _ in range(4))) else None]
+    rows, want = [], {}
+    for i in range(90):
+        text, want[i] = assigned[i % 3]()
+        rows.append((i, f"{prose(rng, 20)} {text} {prose(rng, 5)}", "en", "s", 1))
+    plain = ["a key moment", "token: none", "the-annual-report-of-2026-03-04.txt", "x" * 50, "the password is", "keys=1,2"]
+    rows += [(100 + i, f"{prose(rng, 9)} {plain[i % 6]} {prose(rng, 5)}", "en", "s", 1) for i in range(60)]
+    got = {r["doc_id"]: [(s["kind"], s["value"], s["base"]) for s in r["spans"]] for r in personal.personal_spans(frame(spark, rows)).collect()}
+    assert {i: got[i] for i in range(90)} == {i: [("secret", v, False)] for i, v in want.items()}
+    assert not any(got[100 + i] for i in range(60))
+
+
 def test_reliabilities_are_recovered_from_agreement():
     rng, counts, real = random.Random(5), {}, {}
     right = (0.95, 0.9, 0.7, 0.85)
