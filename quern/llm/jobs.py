@@ -95,10 +95,10 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes of every document, beside its
-    source's size and target; no document is taken more than three times."""
+    source's size and target, and the output shard of each time it is taken (three at most)."""
     mixed = mixing.mix(read_table(spark, base_dir, "documents").select("doc_id", "text", "source"))
     taken = F.col("_mix.size") * F.size("_mix.copies")
-    return mixed.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target", taken.cast("bigint").alias("taken"))
+    return mixed.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target", taken.cast("bigint").alias("taken"), F.array_join("_mix.copies", ",").alias("shards"))
 
 
 def token_files(spark: SparkSession, base_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:

@@ -21,6 +21,8 @@ from quern.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 FITTING_ROUNDS = 5
+BROADCAST_BLOCKS = 1 << 18  # a few dozen bytes each
+GROUP_WORDS = 1 << 24  # in a task that shuffles a part of a shard
 
 
 def count_words(text: Column) -> Column:
@@ -119,7 +121,8 @@ def mix(
     wanted = targets(sizes, weights, most)
     drawn = drawn_blocks(sums, wanted, shards, seed).select(F.col("source").alias("_q_from"), F.col("block").alias("_q_block"), "copies")
     table = docs.sparkSession.createDataFrame([(s, int(sizes[s]), float(wanted[s])) for s in sizes], "_q_source string, _q_size bigint, _q_target double")
-    out = rows.join(drawn, rows["source"].eqNullSafe(drawn["_q_from"]) & (rows["_q_mix.block"] == drawn["_q_block"]), "left")
+    drawn = stored(drawn, "mixing")
+    out = rows.join(F.broadcast(drawn) if drawn.count() <= BROADCAST_BLOCKS else drawn, rows["source"].eqNullSafe(drawn["_q_from"]) & (rows["_q_mix.block"] == drawn["_q_block"]), "left")
     out = out.join(F.broadcast(table), rows["source"].eqNullSafe(table["_q_source"]))
     mixed = F.struct(
         F.col("_q_mix.size").alias("size"), F.col("_q_size").alias("source_size"), F.col("_q_target").alias("target"),
@@ -128,9 +131,15 @@ def mix(
     return out.select(*[rows[c] for c in docs.columns], mixed.alias("_mix"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, shuffled: bool = True, shards: int = 64, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, the output shards one
-    after another and shuffled inside."""
-    taken = mix(docs, **options).select(*docs.columns, F.posexplode("_mix.copies").alias("_q_copy", "_q_shard"))
+    after another and shuffled inside.
+
+    Without ``shuffled``, rows stay where they are, for a later step that places them anyway."""
+    taken = mix(docs, shards=shards, **options).select(*docs.columns, F.posexplode("_mix.copies").alias("_q_copy", "_q_shard"))
+    if not shuffled:
+        return taken.select(*docs.columns)
+    words = docs.agg(F.sum(count_words(F.col("text")))).first()[0] or 0
+    parts = 1 + words // (shards * GROUP_WORDS)
     turn = F.xxhash64("doc_id", "_q_copy", F.octet_length("text"))
-    return taken.repartition("_q_shard", F.pmod(turn, F.lit(8))).sortWithinPartitions("_q_shard", turn).select(*docs.columns)
+    return taken.repartition("_q_shard", F.pmod(turn, F.lit(parts))).sortWithinPartitions("_q_shard", turn).select(*docs.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.session import run_dir
@@ -38,11 +38,15 @@ def write_bytes(df: DataFrame, column: str, folder: str, separator: str = "\n")
 
 
 def read_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, content`` of the files that :func:`write_bytes` made; in path order they are
-    in the order of the partitions written."""
+    """``path, content`` of the files that :func:`write_bytes` made; :func:`part_number` tells their order."""
     return spark.read.format("binaryFile").load(f"{folder}/part-*").select("path", "content")
 
 
+def part_number(path: str) -> Column:
+    """The partition that a file was written from.  Names have five digits or more, so they do not sort by it."""
+    return F.regexp_extract(path, r"part-([0-9]+)[^/]*$", 1).cast("bigint")
+
+
 def sampled(df: DataFrame, most: int, *by: str) -> DataFrame:
     """``most`` rows of ``df`` at most, the same ones each time, picked by a hash of columns ``by``.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quern.llm.storage import read_bytes, stored, write_bytes
+from quern.llm.storage import part_number, read_bytes, stored, write_bytes
 
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
 CACHED_WORDS = 1 << 20
@@ -195,6 +195,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     names = ["path", "doc_id", "at", "n_tokens", "ids_crc32"]
     found = stored(read_bytes(spark, folder).mapInArrow(decode, "path string, doc_id bigint, at bigint, n_tokens bigint, ids_crc32 bigint"), "token-ids")
     files = found.groupBy("path").agg(F.sum("n_tokens").alias("n"))  # one row per file
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(part_number("path")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return found.join(offsets, "path").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

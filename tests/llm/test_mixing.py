@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pytest
 
+from quern.llm import mixing
 from quern.llm.mixing import mix, mixed_documents, quotas, targets
 from tests.llm.rows import documents, frame, prose
 
@@ -42,6 +43,7 @@ def test_taken_words_come_near_the_targets(spark):
         target[r["source"]] = m["target"]
     for source in "vwxyz":
         assert taken[source] == pytest.approx(target[source], rel=0.02)
+    assert mixed_documents(frame(spark, rows), shuffled=False, shards=6).count() == sum(len(r["_mix"]["copies"]) for r in got)
     again = mix(frame(spark, rows).repartition(3), shards=6).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, again))
     out = mixed_documents(frame(spark, rows), shards=6)
@@ -50,3 +52,14 @@ def test_taken_words_come_near_the_targets(spark):
 
 def test_empty_table(spark):
     assert mix(frame(spark, [])).count() == 0
+
+
+def test_quotas_decide_the_blocks_of_each_shard(spark, monkeypatch):
+    """With a block for each document, a shard gets as many documents of a source as its quota says."""
+    rows = [(i, "one two", "en", "ab"[i % 2], 7) for i in range(200)]
+    settled = []
+    split = lambda counts, shards, rng: settled.append(quotas(counts, shards, rng)) or settled[-1]
+    monkeypatch.setattr(mixing, "quotas", lambda counts, shards, rng: split(counts, shards, rng) if shards == 5 else quotas(counts, shards, rng))
+    got = mix(frame(spark, rows), shards=5, blocks=1 << 30).collect()
+    found = [[sum(r["_mix"]["copies"].count(s) for r in got if r["source"] == source) for source in "ab"] for s in range(5)]
+    assert found == settled[0]

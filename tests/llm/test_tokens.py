@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quern.llm import tokens
+from quern.llm.storage import part_number
 from tests.llm.rows import documents, frame
 
 FILE = Path(os.environ.get("TOKENIZER_DIR", "missing")) / "word_bpe_49k.json"
@@ -42,3 +43,9 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     tokens.write_token_files(frame(spark, []), str(tmp_path / "ids"), FILE.read_text(encoding="utf-8"), 2)
     assert tokens.read_token_files(spark, str(tmp_path / "ids")).count() == 0
+
+
+def test_files_are_ordered_by_number(spark):
+    numbers = [100001, 7, 99999, 100000, 10001]
+    paths = spark.createDataFrame([(f"file:/x/part-00001/part-{n:05d}-ab-12-c000.txt", n) for n in numbers], "path string, n int")
+    assert [r["n"] for r in paths.orderBy(part_number("path")).collect()] == sorted(numbers)
