@@ -33,7 +33,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as their source's target weight asks for."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, shuffled=False)  # the next stage shuffles all rows
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
