@@ -79,7 +79,7 @@ def word_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count_files(spark: SparkSession, text_dir: str) -> DataFrame:
     """``word, count`` over text files read line by line from ``text_dir``."""
-    return _word_count(spark.read.text(text_dir), line_col="value")
+    return _word_count(spark.read.text(text_dir, lineSep="\n"), line_col="value")
 
 
 def line_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def hive_text_rows(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Rows of a Hive default-format text file: fields split at U+0001, ``\\N`` and missing
     fields are NULL, extra fields are ignored, and numbers that do not convert are NULL."""
     parts = F.split(F.col("value"), HIVE_SEP)
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         *[_typed(hive_field(parts, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
 

@@ -11,8 +11,8 @@ from quern.functions.records import with_json
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (column ``value``), without the line terminator."""
-    return spark.read.text(path)
+    """One row per line (column ``value``); only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def write_text(df: DataFrame, path: str, mode: str | None = None) -> None:
@@ -24,7 +24,7 @@ def write_text(df: DataFrame, path: str, mode: str | None = None) -> None:
 def read_json_variant(spark: SparkSession, path: str, col: str = "v") -> DataFrame:
     """Read JSON Lines keeping each record whole as one VARIANT column, so JSON types
     (string vs number vs fraction) can still be told apart.  Invalid lines give NULL."""
-    return with_json(spark.read.text(path), [], "value", col)
+    return with_json(spark.read.text(path, lineSep="\n"), [], "value", col)
 
 
 def write_json(df: DataFrame, path: str, mode: str | None = None) -> None:

@@ -53,7 +53,7 @@ def landed_text_stream(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(folder)
+    raw = reader.text(folder, lineSep="\n")
     return raw.select(F.col("value").alias("line"), batch_ts_from_path(F.col("_metadata.file_path"), batch_pattern).alias("batch_ts"))
 
 

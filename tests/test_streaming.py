@@ -1,6 +1,10 @@
+from collections import Counter
+
 import pytest
 
-from quern.streaming import jobs
+from quern.plans import corpus
+from quern.streaming import jobs, words
+from quern.streaming.sources import landed_text_stream
 from tests.conftest import assert_same_rows
 
 
@@ -21,3 +25,23 @@ def test_batch_transform_covers_every_click(spark, odd_dir):
     total = df.groupBy().sum("clicks").first()[0]
     n = spark.read.parquet(f"{odd_dir}/product_click_log.parquet").filter("line IS NOT NULL").count()
     assert total == n
+
+
+# Made-up files: each inner list is what lands at one time.
+LANDED = [["tea pen", "tea  cup\rink"], ["pen"], ["", "ink tea", "ink"], ["cup"]]
+
+
+def test_every_arrival_emits_all_totals(spark, tmp_path):
+    """Files land one arrival at a time, with a restart between; each output is compared."""
+    landing, total = tmp_path / "landing", Counter()
+    for i, lines in enumerate(LANDED):
+        folder = landing / f"batch={1_772_600_000_000_000 + i}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_bytes("\n".join([*lines, ""]).encode())
+        for name, start in (("running", words.start_running_word_count), ("each", words.start_batch_word_count)):
+            start(landed_text_stream(spark, str(landing)), str(tmp_path / name), str(tmp_path / f"{name}-state")).awaitTermination()
+        here = Counter(w for line in lines for w in line.split(" "))
+        total += here
+        written = lambda name: {r["word"]: r["count"] for r in spark.read.parquet(str(tmp_path / name / f"batch_id={i}")).collect()}
+        assert written("running") == dict(total) and written("each") == dict(here)
+    assert {r["word"]: r["count"] for r in corpus.word_count_files(spark, str(landing / "*")).collect()} == dict(total)
