@@ -64,6 +64,7 @@ JOBS = {
     "approx_distinct_searchers_per_day": logs.approx_distinct_searchers_per_day,
     "late_arrivals_per_day": logs.late_arrivals_per_day,
     "search_terms_per_day": logs.search_terms_per_day,
+    "search_suggestions": logs.search_suggestions,
     "ad_clicks_by_reported_day": logs.ad_clicks_by_reported_day,
     "blocked_clicks_per_day": logs.blocked_clicks_per_day,
     "profile_at_click": profiles.profile_at_click,

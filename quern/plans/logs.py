@@ -180,6 +180,30 @@ def search_terms_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SUGGESTIONS_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (msg_id) msg_id, line FROM search_log),
+t AS (SELECT lower(nfc_normalize(f[2])) AS term, count(*) AS searches FROM (SELECT {FIELDS_SQL} AS f FROM once) WHERE len(f) >= 2 AND f[2] <> '' GROUP BY 1),
+p AS (SELECT substr(term, 1, CAST(unnest(range(1, length(term) + 1)) AS INTEGER)) AS prefix, term, searches FROM t)
+SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY searches DESC, term) AS INTEGER) AS rank, term, searches
+FROM p QUALIFY rank <= 5
+"""
+
+
+def search_suggestions(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """For everything a user may have typed so far, the ``n`` most searched terms that begin with it.
+
+    Spellings that differ only in case or Unicode normalisation are one term; replays count once.
+    Searches are counted per term first, and each task keeps its best ``n`` terms of a prefix,
+    so a short prefix that most terms share costs no more than a rare one."""
+    s = log_fields(read_table(spark, base_dir, "search_log"), ["user", "term"]).filter(nonempty(F.col("term")))
+    raw = s.select("msg_id", "term").distinct().groupBy("term").agg(F.count("*").alias("n"))
+    terms = raw.select(fold_text("term").alias("term"), "n").groupBy("term").agg(F.sum("n").alias("searches"))
+    typed = F.transform(F.sequence(F.lit(1), F.char_length("term")), lambda i: F.substring(F.col("term"), F.lit(1), i))
+    prefixes = terms.select(F.explode(typed).alias("prefix"), "term", "searches")
+    best = top_n_per_group(prefixes, ["prefix"], [F.desc("searches"), F.asc("term")], n)
+    return best.select("prefix", "rank", "term", "searches")
+
+
 # The click date formats a client may report: ISO date-time, a slash date, epoch seconds.
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
